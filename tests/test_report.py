@@ -118,13 +118,13 @@ def test_golden_feeds_end_to_end(spark, tmp_path):
     topics = extract_topics(posts, stop_words=stop)
     assert topics.count() == 12
     assert topics.where("created_at IS NULL").count() == 1
-    day = [(str(r.window_start), [(t.topic, t.count) for t in r.topics]) for r in trending_windows(topics, 3, "1 day").collect()]
+    day = [(str(r.window_start), [(t["topic"], t["count"]) for t in r.topics]) for r in trending_windows(topics, 3, "1 day").collect()]
     assert day == [
         ("2024-01-04 00:00:00", [("river", 2)]),
         ("2024-01-02 00:00:00", [("dont", 1), ("river", 1)]),
         ("2024-01-01 00:00:00", [("spark", 3), ("lake", 2), ("caf", 1)]),
     ]
-    week = [(str(r.window_start), [(t.topic, t.count) for t in r.topics]) for r in trending_windows(topics, 3, "1 week").collect()]
+    week = [(str(r.window_start), [(t["topic"], t["count"]) for t in r.topics]) for r in trending_windows(topics, 3, "1 week").collect()]
     assert week == [
         ("2024-01-04 00:00:00", [("river", 2)]),
         ("2023-12-28 00:00:00", [("spark", 3), ("lake", 2), ("caf", 1)]),
