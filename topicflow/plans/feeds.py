@@ -52,6 +52,15 @@ def clean_feed_posts(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(fd.CLASSIFIED_SCHEMA).parquet(posts_path).select(*fd.POST_COLUMNS)
 
 
+def incremental_feed_ingest(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Ingest the listed feed files in landing order with a commit log; returns committed posts."""
+    from topicflow.streaming.feeds import incremental_ingest
+
+    flat, env = feed_lines(spark, root)
+    manifest = read_table(spark, root, "feed_files", ["file_name", "landed_at"])
+    return incremental_ingest(spark, manifest, flat, env, out_dir or fresh_folder(spark, "incremental-ingest"))
+
+
 def quarantine_rejected_lines(spark: SparkSession, root: str) -> DataFrame:
     """Every feed line that yields no post, with the first failing test as its reason."""
     return fd.rejected_of(classified_lines(spark, root))
