@@ -110,13 +110,11 @@ def follow_to_root(spark: SparkSession, links: DataFrame, max_rounds: int = 64)
         if pending == 0:
             break
         t = state.select(F.col("id").alias("ptr"), F.col("ptr").alias("p2"), F.col("dist").alias("d2"), F.col("done").alias("done2"))
-        jumped = state.join(t, "ptr", "left").select(
-            "id",
-            F.when(F.col("done"), F.col("ptr")).otherwise(F.col("p2")).alias("ptr"),
-            F.when(F.col("done"), F.col("dist")).otherwise(F.col("dist") + F.col("d2")).alias("dist"),
-            F.when(F.col("done"), True).otherwise(F.col("done2")).alias("done"),
+        # Finished walks pass through; only pending ones jump.
+        jumped = state.where(~F.col("done")).join(t, "ptr", "left").select(
+            "id", F.col("p2").alias("ptr"), (F.col("dist") + F.col("d2")).alias("dist"), F.col("done2").alias("done")
         )
-        state = _ckpt(spark, jumped)
+        state = _ckpt(spark, state.where(F.col("done")).unionByName(jumped))
         now = state.where(~F.col("done")).count()
         if now == pending:
             break

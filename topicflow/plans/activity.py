@@ -77,22 +77,40 @@ def top_posters_per_day(spark: SparkSession, root: str, n: int = 10) -> DataFram
     return top.join(names, "user_id", "left").select("day", "rank", "user_id", "rows", "screen_name")
 
 
-SESSION_GAP = "30 minutes"
+SESSION_GAP_S = 30 * 60
 
 
-def user_posting_sessions(spark: SparkSession, root: str, gap: str = SESSION_GAP) -> DataFrame:
-    """Each author's activity split into sessions at gaps longer than ``gap``.
+def user_posting_sessions(spark: SparkSession, root: str, gap_s: int = SESSION_GAP_S) -> DataFrame:
+    """Each author's activity split into sessions at silences longer than ``gap_s`` seconds.
 
-    Built on ``session_window``: every row opens a window of ``gap`` and touching windows
-    merge, so a gap of exactly ``gap`` stays in the session and a session ends ``gap`` after
-    its last row. Spark merges sessions within each input partition before the shuffle, so
-    a prolific account ships its sessions, not its rows.
+    Rows are first reduced per (user, bucket of ``gap_s`` seconds) to first time, last time
+    and count. No silence longer than the gap fits inside one bucket, so each bucket lies
+    within a single session, and this step is a plain map-side-combined aggregate however
+    many rows one account writes. Only the bucket summaries, at most one per bucket of the
+    time span per user, are then ordered per user to join buckets separated by at most
+    the gap. A session ends ``gap_s`` after its last row; a silence of exactly the gap
+    stays inside the session.
     """
     rows = _timed(spark, root, ["user_id"])
-    sess = rows.groupBy("user_id", F.session_window("created_at", gap).alias("s")).agg(
-        F.min("created_at").alias("session_start"), F.count(F.lit(1)).alias("rows")
+    micros = F.unix_micros("created_at")
+    buckets = rows.groupBy("user_id", F.floor(micros / (gap_s * 1_000_000)).alias("b")).agg(
+        F.min("created_at").alias("first"), F.max("created_at").alias("last"), F.count(F.lit(1)).alias("n")
+    )
+    w = Window.partitionBy("user_id").orderBy("b")
+    prev_last = F.lag("last").over(w)
+    starts = (prev_last.isNull() | (F.unix_micros("first") - F.unix_micros(prev_last) > gap_s * 1_000_000)).cast("int")
+    marked = buckets.withColumn("new", starts).withColumn(
+        "sid", F.sum("new").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    )
+    sess = marked.groupBy("user_id", "sid").agg(
+        F.min("first").alias("session_start"), F.max("last").alias("last"), F.sum("n").alias("rows")
+    )
+    return sess.select(
+        "user_id",
+        "session_start",
+        (F.col("last") + F.make_dt_interval(secs=F.lit(gap_s))).alias("session_end"),
+        "rows",
     )
-    return sess.select("user_id", "session_start", F.col("s.end").alias("session_end"), "rows")
 
 
 def post_length_quantiles(spark: SparkSession, root: str, accuracy: int = 10000) -> DataFrame:

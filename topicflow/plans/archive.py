@@ -109,7 +109,9 @@ def build_daily_topic_counts(posts: DataFrame, path: str, days: Sequence | None
     rows, so every other day's files stay untouched. A chosen day that has lost all of its
     topics keeps its previous partition; a full build clears it.
     """
-    counts = daily_topic_counts(extract_topics(posts.select("created_at", "text")))
+    # Rebalancing on day lets adaptive execution write few, evenly sized files per day
+    # (splitting a heavy day, merging light ones) instead of one file per task and day.
+    counts = daily_topic_counts(extract_topics(posts.select("created_at", "text"))).hint("rebalance", "day")
     if days is None:
         return write_table(counts, path, ["day"])
     fresh = counts.where(F.col("day").isin([F.lit(d).cast("date") for d in days]))
