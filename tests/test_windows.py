@@ -63,3 +63,9 @@ def test_n_must_be_positive(spark, sf0001, bad):
 def test_invalid_duration_is_an_error(spark, sf0001, bad):
     with pytest.raises(Exception):
         W.trending_topics(spark, sf0001, duration=bad).collect()
+
+
+@pytest.mark.parametrize("duration", ["30 seconds", "15 minutes", "6 hours", "2 days", "1 week"])
+def test_tumbling_windows_every_unit(spark, sf0001, duration):
+    width = "7 days" if duration == "1 week" else duration
+    assert_same_rows(W.tumbling_topic_windows(spark, sf0001, duration), sf0001, W.topic_windows_sql(width))

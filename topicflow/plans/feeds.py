@@ -28,6 +28,54 @@ def classified_lines(spark: SparkSession, root: str) -> DataFrame:
     return fd.classify_feeds(flat, env)
 
 
+def _screened(lines: DataFrame, admitted: F.Column) -> DataFrame:
+    return lines.where(admitted).select("file_name", "line_no", "value")
+
+
+def filter_flat_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Flat-feed lines that start exactly with the coordinates key."""
+    return _screened(feed_lines(spark, root)[0], F.col("value").startswith(fd.FLAT_PREFIX))
+
+
+def filter_envelope_type(spark: SparkSession, root: str) -> DataFrame:
+    """Envelope-feed lines that carry the twitter interaction type marker."""
+    return _screened(feed_lines(spark, root)[1], F.col("value").contains(fd.TWITTER_TYPE))
+
+
+def filter_reposts(spark: SparkSession, root: str) -> DataFrame:
+    """Envelope-feed lines without a repost object."""
+    return _screened(feed_lines(spark, root)[1], ~F.col("value").contains(fd.REPOST_MARK))
+
+
+def filter_required_fields(spark: SparkSession, root: str) -> DataFrame:
+    """Screened and parsed records of both feeds that have a non-empty time and text."""
+    c = classified_lines(spark, root)
+    return c.where(F.col("reason").isNull()).select("feed", "file_name", "line_no", "raw_created_at", "text")
+
+
+def _event_time(spark: SparkSession, root: str, feed: str) -> DataFrame:
+    c = classified_lines(spark, root)
+    return c.where(F.col("reason").isNull() & (F.col("feed") == feed)).select(
+        "file_name", "line_no", "raw_created_at", "created_at"
+    )
+
+
+def flat_event_time(spark: SparkSession, root: str) -> DataFrame:
+    """Flat-feed post times parsed from 'EEE MMM dd HH:mm:ss Z yyyy' (null when they do not match)."""
+    return _event_time(spark, root, "flat")
+
+
+def envelope_event_time(spark: SparkSession, root: str) -> DataFrame:
+    """Envelope-feed post times parsed from 'EEE, dd MMM yyyy HH:mm:ss Z' (null when they do not match)."""
+    return _event_time(spark, root, "envelope")
+
+
+def union_feeds(spark: SparkSession, root: str) -> DataFrame:
+    """Both cleaned feeds concatenated, duplicates kept: the posts table, without writing it."""
+    flat, env = feed_lines(spark, root)
+    return fd.clean_posts(flat, env)
+
+
 def parse_flat_feed(spark: SparkSession, root: str) -> DataFrame:
     """Admitted flat-feed lines with their raw time string and text."""
     return fd.parse_feed(feed_lines(spark, root)[0], fd.FLAT)
@@ -254,3 +302,13 @@ FEED_ARCHIVE_OVERLAP_SQL = (
     "SELECT n.feed, COALESCE(posts, 0) AS posts, COALESCE(distinct_ids, 0) AS distinct_ids, COALESCE(archived, 0) AS archived, "
     "COALESCE(distinct_ids, 0) - COALESCE(archived, 0) AS new_ids FROM (VALUES ('flat'), ('envelope')) n(feed) LEFT JOIN s USING (feed)"
 )
+FLAT_PREFIX_LINES_SQL = "SELECT file_name, line_no, value FROM flat_lines WHERE starts_with(value, '{\"coordinates\":')"
+TWITTER_TYPE_LINES_SQL = "SELECT file_name, line_no, value FROM envelope_lines WHERE contains(value, '\"type\":\"twitter\"')"
+NON_REPOST_LINES_SQL = "SELECT file_name, line_no, value FROM envelope_lines WHERE NOT contains(value, '\"retweet\":{')"
+REQUIRED_FIELDS_SQL = (
+    f"SELECT feed, file_name, line_no, raw_created_at, text FROM ({CLASSIFIED_FEED_LINES_SQL}) WHERE reason IS NULL"
+)
+FLAT_EVENT_TIMES_SQL = (
+    f"SELECT file_name, line_no, raw_created_at, created_at FROM ({CLASSIFIED_FEED_LINES_SQL}) WHERE reason IS NULL AND feed = 'flat'"
+)
+ENVELOPE_EVENT_TIMES_SQL = FLAT_EVENT_TIMES_SQL.replace("feed = 'flat'", "feed = 'envelope'")

@@ -46,6 +46,18 @@ def read_report(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(REPORT_SCHEMA).json(path).orderBy(F.desc("start"))
 
 
+def format_window_bounds(spark: SparkSession, root: str) -> DataFrame:
+    """The archive's daily top-five windows with bounds printed in UTC, newest first."""
+    return format_report(trending_windows(archive_topics(spark, root), 5, "1 day"))
+
+
+def flatten_report(report: DataFrame) -> DataFrame:
+    """One row per (window, rank) of a report: start, end, rank, topic, count."""
+    return report.select("start", "end", F.posexplode("topics").alias("pos", "t")).select(
+        "start", "end", (F.col("pos") + 1).alias("rank"), F.col("t.topic").alias("topic"), F.col("t.count").alias("count")
+    )
+
+
 def trending_report_from_feeds(
     spark: SparkSession,
     flat_path: str | None,
@@ -75,6 +87,11 @@ def export_trending_json(spark: SparkSession, root: str, path: str | None = None
     return read_report(spark, out)
 
 
+def export_report_json(spark: SparkSession, root: str) -> DataFrame:
+    """The feed report written as JSON lines, read back and flattened to one row per pair."""
+    return flatten_report(trending_report(spark, root))
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 
@@ -98,3 +115,7 @@ FEED_DAILY_REPORT_SQL = _printed(
     "time_bucket(INTERVAL '1 day', created_at, TIMESTAMP '1970-01-01') + INTERVAL '1 day' AS window_end, topic, count(*) AS count "
     f"FROM ({_FEED_TOPICS}) GROUP BY ALL)) WHERE rank <= 5 GROUP BY window_start, window_end"
 )
+FEED_REPORT_PAIRS_SQL = (
+    "SELECT start, \"end\", CAST(pos AS INTEGER) AS rank, topics[pos].topic AS topic, topics[pos].count AS count FROM ("
+    f"SELECT *, unnest(range(1, len(topics) + 1)) AS pos FROM ({FEED_DAILY_REPORT_SQL}))"
+)

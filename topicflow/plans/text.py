@@ -34,6 +34,12 @@ def extract_topics(spark: SparkSession, root: str) -> DataFrame:
     return ops.extract_topics(posts)
 
 
+def filter_stop_words(spark: SparkSession, root: str) -> DataFrame:
+    """Token occurrences with the stop words removed, positions kept from tokenization."""
+    toks = tokenize_posts(spark, root)
+    return toks.where(~is_stop_word("token"))
+
+
 def _lang():
     return F.lower(F.trim("lang")).alias("lang")
 
@@ -79,3 +85,4 @@ STOP_WORD_SHARE_SQL = (
     f"SELECT {utc_day('created_at')} AS day, lower(trim(lang, ' ')) AS lang, unnest({tokens_sql('text')}) AS token "
     "FROM post_log WHERE created_at IS NOT NULL AND text IS NOT NULL) GROUP BY ALL"
 )
+CONTENT_TOKENS_SQL = f"SELECT * FROM ({POST_TOKENS_SQL}) WHERE token NOT IN ({stop_list_sql()})"

@@ -72,6 +72,17 @@ def collect_window_topics(spark: SparkSession, root: str, duration: str = "1 day
     return collect_bags(archive_topics(spark, root), duration)
 
 
+def tumbling_topic_windows(spark: SparkSession, root: str, duration: str = "1 hour") -> DataFrame:
+    """Each topic occurrence with the bounds of the tumbling window holding it."""
+    return tumbling_windows(archive_topics(spark, root), duration).select("post_id", *_WINDOW, "topic")
+
+
+def sort_windows_latest_first(spark: SparkSession, root: str) -> DataFrame:
+    """Daily ranked windows flattened to (window, rank, topic, count), latest window first."""
+    ranked = ranked_window_topics(archive_topics(spark, root), 5, "1 day")
+    return ranked.orderBy(F.desc("window_start"), F.asc("rank"))
+
+
 # The durations listed cover every unit the report accepts (seconds to days; weeks are
 # covered by weekly_trending_topics).
 DURATIONS = ("30 seconds", "15 minutes", "6 hours", "2 days")
@@ -119,6 +130,7 @@ def window_post_volume(spark: SparkSession, root: str, duration: str = "1 hour")
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 _TOPICS = topic_rows_sql(f"{utc('p.created_at')} AS created_at")
+_TOPICS_WITH_ID = topic_rows_sql(f"p.post_id, {utc('p.created_at')} AS created_at")
 
 
 def _bucket(width: str) -> str:
@@ -176,3 +188,17 @@ HOURLY_POST_VOLUME_SQL = (
     "count(*) AS rows, count(DISTINCT post_id) AS distinct_posts "
     f"FROM (SELECT {utc('created_at')} AS ts, feed, post_id FROM post_log WHERE created_at IS NOT NULL) GROUP BY ALL"
 )
+
+
+def topic_windows_sql(width: str) -> str:
+    return (
+        f"SELECT post_id, {_bucket(width)} AS window_start, {_bucket(width)} + INTERVAL '{width}' AS window_end, topic "
+        f"FROM ({_TOPICS_WITH_ID}) "
+        "WHERE created_at IS NOT NULL"
+    )
+
+
+HOURLY_TOPIC_WINDOWS_SQL = topic_windows_sql("1 hour")
+DAILY_TOP5_FLAT_LATEST_FIRST_SQL = (
+    _ranked_sql("1 day", 5) + " ORDER BY window_start DESC, rank"
+)
