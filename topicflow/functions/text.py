@@ -53,7 +53,26 @@ def token_array(text: str | Column, normalized: bool = False) -> Column:
     return F.filter(F.split(norm, _SPLIT_PATTERN), lambda t: t != "")
 
 
-def is_stop_word(token: str | Column, stop_words: tuple[str, ...] | list[str] | None = None) -> Column:
-    """True when a token is in the stop list (default list when none is given)."""
+def stop_list_sql(stop_words: tuple[str, ...] | list[str] | None = None) -> str:
+    """The stop list as a SQL literal list, for ``IN (...)`` tests that Spark turns into a hash set.
+
+    Building the test from SQL text is one call into the JVM; building it from Python
+    literals is one call per word.
+    """
     words = STOP_WORDS if stop_words is None else tuple(stop_words)
-    return _col(token).isin(list(words))
+    return _quoted(words)
+
+
+@lru_cache(maxsize=8)
+def _quoted(words: tuple[str, ...]) -> str:
+    return ", ".join("'" + w.replace("\\", "\\\\").replace("'", "\\'") + "'" for w in words)
+
+
+def is_stop_word(token: str, stop_words: tuple[str, ...] | list[str] | None = None) -> Column:
+    """True when the column named ``token`` holds a stop word (default list when none is given)."""
+    return F.expr(f"`{token}` IN ({stop_list_sql(stop_words)})")
+
+
+def content_tokens(tokens: str, stop_words: tuple[str, ...] | list[str] | None = None) -> Column:
+    """The array column named ``tokens`` without its stop words, order and repeats kept."""
+    return F.expr(f"filter(`{tokens}`, t -> NOT t IN ({stop_list_sql(stop_words)}))")

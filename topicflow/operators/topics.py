@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from topicflow.functions.text import STOP_WORDS, normalize_text, token_array
+from topicflow.functions.text import STOP_WORDS, is_stop_word, normalize_text, token_array
 
 
 def _others(df: DataFrame, drop: str) -> list[str]:
@@ -42,6 +42,6 @@ def extract_topics(
     stop_words: Sequence[str] | None = None,
 ) -> DataFrame:
     """One row per token occurrence that is not a stop word. Null text gives no rows."""
-    words = list(STOP_WORDS if stop_words is None else stop_words)
+    words = tuple(STOP_WORDS if stop_words is None else stop_words)
     out = df.select(*_others(df, text_col), F.explode(token_array(text_col)).alias(topic_col))
-    return out.where(~F.col(topic_col).isin(words)) if words else out
+    return out.where(~is_stop_word(topic_col, words)) if words else out

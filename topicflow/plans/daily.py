@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from topicflow.functions.text import STOP_WORDS, token_array
+from topicflow.functions.text import content_tokens, stop_list_sql, token_array
 from topicflow.functions.time import day_start, utc_date, utc_hour
 from topicflow.operators.daily import by_desc, daily_topic_counts, fan_out_days, previous_day_counts, shift_days
 from topicflow.operators.ranking import top_n
@@ -326,15 +326,13 @@ def link_domain_trends(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
 def phrase_trends(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
     """Top two-word phrases per day: adjacent tokens of a text, neither a stop word."""
     rows = _dated_rows(spark, root, ["text"]).select("day", token_array("text").alias("tok"))
-    stop = list(STOP_WORDS)
-    pairs = F.transform(
-        "tok",
-        lambda t, i: F.when(
-            (i + 1 < F.size("tok")) & ~t.isin(stop) & ~F.get(F.col("tok"), i + 1).isin(stop),
-            F.concat_ws(" ", t, F.get(F.col("tok"), i + 1)),
-        ),
+    stop = stop_list_sql()
+    pairs = F.expr(
+        "filter(transform(tok, (t, i) -> CASE WHEN i + 1 < size(tok) "
+        f"AND NOT t IN ({stop}) AND NOT get(tok, i + 1) IN ({stop}) "
+        "THEN concat(t, ' ', get(tok, i + 1)) END), p -> p IS NOT NULL)"
     )
-    ph = rows.select("day", F.explode(F.filter(pairs, lambda p: p.isNotNull())).alias("phrase"))
+    ph = rows.select("day", F.explode(pairs).alias("phrase"))
     counts = ph.groupBy("day", "phrase").agg(F.count(F.lit(1)).alias("count"))
     return _rank_daily(counts, n, "count", item="phrase").select("day", "rank", "phrase", "count")
 
@@ -346,8 +344,7 @@ def topic_cooccurrence_pairs(spark: SparkSession, root: str, n: int = 10) -> Dat
     quadratic only in that row's own distinct topics; counts combine map-side per (day, pair).
     """
     rows = _dated_rows(spark, root, ["text"]).select("day", token_array("text").alias("tok"))
-    stop = list(STOP_WORDS)
-    topics = F.array_sort(F.array_distinct(F.filter("tok", lambda t: ~t.isin(stop))))
+    topics = F.array_sort(F.array_distinct(content_tokens("tok")))
     rows = rows.select("day", topics.alias("ts"))
     n_ts = F.size("ts")
     pair_idx = F.filter(

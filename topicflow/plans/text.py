@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topicflow.functions.text import STOP_WORDS, is_stop_word, token_array
+from topicflow.functions.text import content_tokens, is_stop_word, token_array
 from topicflow.functions.time import utc_date
 from topicflow.operators import topics as ops
 from topicflow.plans.sqltext import norm_sql, stop_list_sql, tokens_sql, topic_rows_sql, utc, utc_day
@@ -47,9 +47,9 @@ def _lang():
 def posts_without_topics(spark: SparkSession, root: str) -> DataFrame:
     """Per language, non-empty posts and how many of them yield no topic at all."""
     posts = read_table(spark, root, "post_log", ["lang", "text"]).where(F.col("text").isNotNull() & (F.col("text") != ""))
-    stop = list(STOP_WORDS)
-    n_topics = F.size(F.filter(token_array("text"), lambda t: ~t.isin(stop)))
-    return posts.groupBy(_lang()).agg(
+    toks = posts.select(_lang(), token_array("text").alias("tok"))
+    n_topics = F.size(content_tokens("tok"))
+    return toks.groupBy("lang").agg(
         F.count(F.lit(1)).alias("posts"), F.count_if(n_topics == 0).alias("without_topics")
     )
 

@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicflow.functions.time import ENVELOPE_TIME_FORMAT, FLAT_TIME_FORMAT, parse_feed_time
+from topicflow.sources.tables import spread_out
 
 log = logging.getLogger(__name__)
 
@@ -95,7 +96,7 @@ def read_feed_lines(spark: SparkSession, path: str | None, fmt: str = "parquet")
                 F.lit(None).cast("bigint").alias("line_no"),
                 F.col("value"),
             )
-        return spark.read.parquet(path).select("file_name", "line_no", "value")
+        return spread_out(spark.read.parquet(path).select("file_name", "line_no", "value"))
     except AnalysisException as err:
         if err.getCondition() == "PATH_NOT_FOUND":
             log.warning("feed location %s does not exist; reading it as an empty feed", path)
