@@ -14,7 +14,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topicflow.functions.time import utc_hour
+from topicflow.functions.time import utc_date, utc_hour
 from topicflow.operators.daily import fan_out_days
 from topicflow.plans.daily import daily_counts
 from topicflow.plans.similarity import text_key
@@ -61,7 +61,7 @@ def account_features(spark: SparkSession, root: str) -> DataFrame:
         F.count_distinct("source").alias("sources"),
         F.avg(((hour >= 0) & (hour < 6)).cast("double")).alias("night_share"),
         F.avg(F.coalesce(F.length("text"), F.lit(0))).alias("mean_length"),
-        F.count_distinct(F.to_date("created_at")).alias("active_days"),
+        F.count_distinct(utc_date("created_at")).alias("active_days"),
     )
     feats = prof.join(beh, "user_id", "left").join(repeats, "user_id", "left").select(
         "user_id",
