@@ -1,4 +1,4 @@
-"""Sketch jobs within their error bounds; copy-finding jobs against exact references."""
+"""Sketch jobs within their error bounds; copy-finding jobs against exact results."""
 
 import pytest
 

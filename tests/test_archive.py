@@ -1,4 +1,4 @@
-"""Archive maintenance jobs: reference SQL, idempotence and partial rebuilds."""
+"""Archive maintenance jobs: expected-result SQL, idempotence and partial rebuilds."""
 
 import pytest
 

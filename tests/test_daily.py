@@ -1,4 +1,4 @@
-"""Daily trend jobs against their DuckDB reference SQL, on regular and odd tables."""
+"""Daily trend jobs against DuckDB SQL stating their results, on regular and odd tables."""
 
 import pytest
 
@@ -38,5 +38,5 @@ def root(request):
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_daily_job_matches_reference(spark, root, job, sql):
+def test_daily_job_matches_sql(spark, root, job, sql):
     assert_same_rows(job(spark, root), root, sql)

@@ -1,4 +1,4 @@
-"""Feed parsing and feed reports against DuckDB reference SQL, plus the feed laws."""
+"""Feed parsing and feed reports against DuckDB SQL stating their results, plus the feed laws."""
 
 import pytest
 

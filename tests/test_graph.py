@@ -1,4 +1,4 @@
-"""Graph jobs against a recursive-SQL reference and brute-force walks in plain Python."""
+"""Graph jobs against recursive SQL and brute-force walks in plain Python."""
 
 import pytest
 

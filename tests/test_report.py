@@ -17,11 +17,11 @@ def root(request):
     return request.getfixturevalue(request.param)
 
 
-def test_trending_report_matches_reference(spark, root):
+def test_trending_report_matches_sql(spark, root):
     assert_same_rows(R.trending_report(spark, root), root, R.FEED_DAILY_REPORT_SQL, ordered=True)
 
 
-def test_export_trending_json_matches_reference(spark, root):
+def test_export_trending_json_matches_sql(spark, root):
     assert_same_rows(R.export_trending_json(spark, root), root, R.ARCHIVE_DAILY_REPORT_SQL, ordered=True)
 
 

@@ -1,4 +1,4 @@
-"""Text and activity jobs against their DuckDB reference SQL."""
+"""Text and activity jobs against DuckDB SQL stating their results."""
 
 import pytest
 
@@ -27,7 +27,7 @@ def root(request):
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_job_matches_reference(spark, root, job, sql):
+def test_job_matches_sql(spark, root, job, sql):
     assert_same_rows(job(spark, root), root, sql)
 
 

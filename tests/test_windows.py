@@ -1,4 +1,4 @@
-"""Windowed topic jobs against their DuckDB reference SQL, on regular and odd tables."""
+"""Windowed topic jobs against DuckDB SQL stating their results, on regular and odd tables."""
 
 import pytest
 

@@ -128,7 +128,7 @@ def post_length_quantiles(spark: SparkSession, root: str, accuracy: int = 10000)
     return agg.select("day", "lang", "rows", *[F.col("q")[i].cast("int").alias(k) for i, k in enumerate(("p50", "p90", "p99"))])
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- expected results as DuckDB SQL
 
 _T = f"SELECT *, {utc_day('created_at')} AS day, lower(trim(lang, ' ')) AS lang_n FROM post_log WHERE created_at IS NOT NULL"
 HOURLY_ACTIVITY_SQL = (

@@ -156,7 +156,7 @@ def upsert_feed_posts_into_archive(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- expected results as DuckDB SQL
 
 _PL_COLS = (
     f"post_id, {utc('created_at')} AS created_at, {utc('ingested_at')} AS ingested_at, user_id, lang, text, hashtags, "

@@ -386,7 +386,7 @@ def global_top_topics(spark: SparkSession, root: str, n: int = 20) -> DataFrame:
     return top.select(rank.alias("rank"), "topic", "count")
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- expected results as DuckDB SQL
 
 _OCC = topic_rows_sql(
     f"{utc_day('p.created_at')} AS day, {utc('p.created_at')} AS created_at, {utc('p.ingested_at')} AS ingested_at, "

@@ -206,7 +206,7 @@ def feed_archive_overlap(spark: SparkSession, root: str) -> DataFrame:
     return out.withColumn("new_ids", F.col("distinct_ids") - F.col("archived"))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- expected results as DuckDB SQL
 # Parsing is restated with DuckDB's JSON and strptime functions, independently of Spark.
 
 def _classified_sql() -> str:

@@ -71,7 +71,7 @@ def repost_cascades(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- expected results as DuckDB SQL
 
 REPOST_CASCADES_SQL = (
     "SELECT repost_of AS original_id, count(DISTINCT post_id) AS reposts, count(DISTINCT user_id) AS reposters, "

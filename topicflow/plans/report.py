@@ -92,7 +92,7 @@ def export_report_json(spark: SparkSession, root: str) -> DataFrame:
     return flatten_report(trending_report(spark, root))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- expected results as DuckDB SQL
 
 
 def _printed(nested_sql: str) -> str:

@@ -1,6 +1,6 @@
-"""Shared fragments for the DuckDB reference SQL that tests compare jobs against.
+"""Shared fragments for the DuckDB expected-result SQL that tests compare jobs against.
 
-The reference SQL restates each job's result independently of Spark, over the same tables
+The expected-result SQL restates each job's result independently of Spark, over the same tables
 registered as views under their table names. Times are turned into UTC wall-clock values.
 """
 

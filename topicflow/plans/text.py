@@ -64,7 +64,7 @@ def stop_word_share_by_lang(spark: SparkSession, root: str) -> DataFrame:
     return agg.withColumn("share", F.col("stop_tokens") / F.col("tokens"))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- expected results as DuckDB SQL
 
 NORMALIZED_TEXTS_SQL = (
     f"SELECT post_id, {utc('ingested_at')} AS ingested_at, {norm_sql('text')} AS norm_text FROM post_log WHERE text IS NOT NULL"

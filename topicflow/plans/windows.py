@@ -127,7 +127,7 @@ def window_post_volume(spark: SparkSession, root: str, duration: str = "1 hour")
     )
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- expected results as DuckDB SQL
 
 _TOPICS = topic_rows_sql(f"{utc('p.created_at')} AS created_at")
 _TOPICS_WITH_ID = topic_rows_sql(f"p.post_id, {utc('p.created_at')} AS created_at")
