@@ -1,4 +1,4 @@
-"""Learned jobs judged on held-out data."""
+"""Learned jobs checked on held-out data."""
 
 import os
 
