@@ -17,6 +17,7 @@ from topicflow.operators.ranking import top_n
 from topicflow.operators.topics import extract_topics
 from topicflow.plans.sqltext import stop_list_sql, tokens_sql, topic_rows_sql, utc, utc_day
 from topicflow.sources.tables import read_table
+from topicflow.workspace import materialize
 
 
 def dated_topics(spark: SparkSession, root: str, extra: tuple[str, ...] = ()) -> DataFrame:
@@ -52,7 +53,7 @@ def latest_profiles(spark: SparkSession, root: str, columns: tuple[str, ...]) ->
 
 def slope_trending_topics(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
     """Top topics per day by rise over the previous day's count (absent counts are 0)."""
-    d = previous_day_counts(daily_counts(spark, root)).withColumn("slope", F.col("count") - F.col("previous"))
+    d = previous_day_counts(materialize(daily_counts(spark, root))).withColumn("slope", F.col("count") - F.col("previous"))
     return _rank_daily(d, n, "slope").select("day", "rank", "topic", "count", "previous", "slope")
 
 
@@ -87,18 +88,18 @@ def decayed_topic_scores(spark: SparkSession, root: str, n: int = 5) -> DataFram
     t = dated_topics(spark, root)
     day_end = F.unix_seconds(day_start(F.date_add("day", 1)))
     weight = F.pow(F.lit(0.5), (day_end - F.unix_seconds("created_at")) / HALF_LIFE_S)
-    own = t.groupBy("day", "topic").agg(F.sum(weight).alias("own"))
+    own = materialize(t.groupBy("day", "topic").agg(F.sum(weight).alias("own")))
     carried = fan_out_days(own, range(LOOKBACK_DAYS)).select(
         "day", "topic", (F.col("own") * F.pow(F.lit(0.5), F.col("offset") * (86400 / HALF_LIFE_S))).alias("part")
     )
-    days = t.select("day").distinct()
+    days = own.select("day").distinct()
     scores = carried.join(days, "day", "left_semi").groupBy("day", "topic").agg(F.sum("part").alias("score"))
     return _rank_scores(scores, n, "score").select("day", "rank", "topic", "score")
 
 
 def burst_topics(spark: SparkSession, root: str, n: int = 5, min_count: int = 20) -> DataFrame:
     """Topics whose count jumps above their own previous week: z = (c - mean) / (std + 1)."""
-    daily = daily_counts(spark, root)
+    daily = materialize(daily_counts(spark, root))
     hist = (
         fan_out_days(daily, range(1, 8))
         .groupBy("day", "topic")
@@ -113,7 +114,7 @@ def burst_topics(spark: SparkSession, root: str, n: int = 5, min_count: int = 20
 
 def tfidf_daily_topics(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
     """Top topics per day by count * ln(D / df): frequent that day, rare on other days."""
-    daily = daily_counts(spark, root)
+    daily = materialize(daily_counts(spark, root))
     df_x = daily.groupBy("topic").agg(F.count(F.lit(1)).alias("df"))
     n_days = daily.select(F.count_distinct("day")).scalar()
     scored = daily.join(df_x, "topic").withColumn("score", F.col("count") * F.ln(n_days / F.col("df")))
@@ -127,7 +128,7 @@ def topic_rank_changes(spark: SparkSession, root: str, n: int = 10) -> DataFrame
     that day. Only the top-N list (at most N rows per day) is broadcast against the previous
     day's counts, so no day's full vocabulary is ever sorted in one task.
     """
-    daily = daily_counts(spark, root)
+    daily = materialize(daily_counts(spark, root))
     top = _rank_daily(daily, n, "count").select("day", "topic", "rank")
     probe = (
         top.join(shift_days(daily, 1).withColumnRenamed("count", "pc"), ["day", "topic"], "left")
@@ -173,8 +174,10 @@ def late_rows_restatement(spark: SparkSession, root: str, n: int = 5) -> DataFra
     """Each day's first top-N edition (rows ingested by day end + 1 hour) against the final one."""
     t = dated_topics(spark, root, ("ingested_at",))
     cutoff = F.unix_micros(day_start(F.date_add("day", 1))) + 3600 * 1_000_000
-    counts = t.groupBy("day", "topic").agg(
-        F.count_if(F.unix_micros("ingested_at") < cutoff).alias("c_first"), F.count(F.lit(1)).alias("c_final")
+    counts = materialize(
+        t.groupBy("day", "topic").agg(
+            F.count_if(F.unix_micros("ingested_at") < cutoff).alias("c_first"), F.count(F.lit(1)).alias("c_final")
+        )
     )
     first = _rank_daily(counts.where(F.col("c_first") > 0), n, "c_first").select(
         "day", "rank", F.col("topic").alias("topic_first"), F.col("c_first").alias("count_first")
@@ -203,7 +206,7 @@ def trending_without_heavy_posters(spark: SparkSession, root: str, n: int = 5) -
     """
     rows = read_table(spark, root, "post_log", ["created_at", "user_id", "text"]).where(F.col("created_at").isNotNull())
     rows = rows.withColumn("day", utc_date("created_at"))
-    per_user = rows.groupBy("day", "user_id").agg(F.count(F.lit(1)).alias("r"))
+    per_user = materialize(rows.groupBy("day", "user_id").agg(F.count(F.lit(1)).alias("r")))
     per_day = per_user.groupBy("day").agg(F.sum("r").alias("total"))
     heavy = per_user.join(per_day, "day").where(F.col("r") > HEAVY_SHARE * F.col("total")).select("day", "user_id")
     kept = rows.join(F.broadcast(heavy), ["day", "user_id"], "left_anti")
@@ -234,7 +237,7 @@ def topic_author_reach(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
 
 def topic_author_concentration(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
     """For each day's top topics, the author contributing most and their share of the count."""
-    utd = _user_topic_day(spark, root)
+    utd = materialize(_user_topic_day(spark, root))
     daily = utd.groupBy("day", "topic").agg(F.sum("c").alias("count"))
     top = _rank_daily(daily, n, "count")
     # The top list holds at most n rows per day.
