@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from topicflow.operators.ranking import nest_ranked, top_n
+from topicflow.operators.ranking import check_n, nest_ranked, top_n
 from topicflow.operators.topics import extract_topics
-from topicflow.streaming.sinks import batch_folder_writer, read_upserted
+from topicflow.streaming.sinks import batch_folder_writer, read_batches, read_upserted
 
 ARCHIVE_STREAM_SCHEMA = "post_id BIGINT, created_at TIMESTAMP, ingested_at TIMESTAMP, text STRING"
 COUNT_SCHEMA = "window_start TIMESTAMP, window_end TIMESTAMP, topic STRING, count BIGINT"
@@ -33,11 +33,16 @@ def archive_stream(spark: SparkSession, landing_dir: str, files_per_batch: int =
 
 
 def counted_occurrences(stream: DataFrame, duration: str, lateness: str) -> DataFrame:
-    """Topic occurrences with their window, keeping only rows that arrived in time."""
+    """Topic occurrences with their window, keeping only rows that arrived in time.
+
+    The watermark is taken on the rows before they are split into topics, so every row that
+    arrives moves event time forward, including rows that yield no topic.
+    """
+    timed = stream.withWatermark("created_at", _watermark_delay(lateness))
     w = F.window("created_at", duration)
-    rows = stream.where(F.col("created_at").isNotNull()).select("created_at", "ingested_at", "text", w.alias("w"))
+    rows = timed.where(F.col("created_at").isNotNull()).select("created_at", "ingested_at", "text", w.alias("w"))
     on_time = rows.where(F.col("ingested_at") < F.col("w.end") + F.expr(f"INTERVAL {lateness}"))
-    return extract_topics(on_time).withWatermark("created_at", _watermark_delay(lateness))
+    return extract_topics(on_time)
 
 
 def _watermark_delay(lateness: str) -> str:
@@ -85,16 +90,47 @@ def streaming_topic_counts(spark: SparkSession, landing_dir: str, out_dir: str)
     return read_counts(spark, f"{out_dir}/counts")
 
 
+RESULT_SCHEMA = "window_start TIMESTAMP, window_end TIMESTAMP, topics ARRAY<STRUCT<topic: STRING, count: BIGINT>>"
+
+
+def start_trends(
+    stream: DataFrame, results: str, checkpoint: str, n: int = 5, duration: str = "1 hour", lateness: str = "6 hours"
+) -> StreamingQuery:
+    """Start the trend stream: each window is ranked once, when the watermark closes it.
+
+    In append mode a window's counts leave the aggregation together, in the micro-batch
+    where the watermark passes the window's end; that batch ranks them and appends one row
+    per closed window to ``results``. A replayed batch rewrites its own folder.
+    """
+    check_n(n)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        ranked = top_n(batch, ["window_start", "window_end"], [F.desc("count"), F.asc("topic")], n)
+        nested = nest_ranked(ranked, ["window_start", "window_end"], ["topic", "count"])
+        nested.write.mode("overwrite").parquet(f"{results}/batch_id={batch_id}")
+
+    return (
+        windowed_counts(stream, duration, lateness)
+        .writeStream.outputMode("append")
+        .option("checkpointLocation", checkpoint)
+        .foreachBatch(write)
+        .trigger(availableNow=True)
+        .start()
+    )
+
+
+def read_trends(spark: SparkSession, results: str) -> DataFrame:
+    """Every closed window's ranked topics appended so far."""
+    return read_batches(spark, results, RESULT_SCHEMA).drop("batch_id")
+
+
 def streaming_trending_topics(
     spark: SparkSession, landing_dir: str, out_dir: str, n: int = 5, duration: str = "1 hour", lateness: str = "6 hours"
 ) -> DataFrame:
     """Top topics per hour from the archive stream, counting rows up to six hours late.
 
-    Counts are kept current per (window, topic) as rows arrive; the ranking is taken over
-    the current counts, with at most ``n`` topics per window.
+    Runs until the landed files are drained and returns the windows closed so far; a window
+    closes once rows more than the lateness plus a clock-skew margin past its end have arrived.
     """
-    q = start_counts(archive_stream(spark, landing_dir), f"{out_dir}/counts", f"{out_dir}/checkpoint", duration, lateness)
-    q.awaitTermination()
-    counts = read_counts(spark, f"{out_dir}/counts")
-    ranked = top_n(counts, ["window_start", "window_end"], [F.desc("count"), F.asc("topic")], n)
-    return nest_ranked(ranked, ["window_start", "window_end"], ["topic", "count"])
+    start_trends(archive_stream(spark, landing_dir), f"{out_dir}/trends", f"{out_dir}/checkpoint", n, duration, lateness).awaitTermination()
+    return read_trends(spark, f"{out_dir}/trends")
