@@ -50,24 +50,28 @@ def test_bot_classifier_scores_every_unlabelled_account(spark, sf0001):
     assert out.where((F.col("bot_probability") < 0) | (F.col("bot_probability") > 1)).count() == 0
 
 
-def test_forecast_beats_persistence_on_held_out_day(spark, sf01):
+def test_forecast_on_four_held_out_days(spark, sf01):
+    import statistics
+
     daily = L.daily_counts(spark, sf01)
     totals = daily.groupBy("topic").agg(F.sum("count").alias("t")).where("t >= 100")
     daily = daily.join(totals.select("topic"), "topic", "left_semi").cache()
     days = sorted(r.day for r in daily.select("day").distinct().collect())
-    held = days[-1]
-    train_daily = daily.where(F.col("day") < F.lit(held))
-    model = L.fit_forecaster(L.full_history(L.forecast_training_rows(train_daily, days[-2]), L.history_start(train_daily)))
-    feats = L.topic_lag_features(train_daily).where(F.col("day") == F.lit(days[-2]))
-    actual = daily.where(F.col("day") == F.lit(held)).select("topic", F.col("count").alias("actual"))
-    pred = model.transform(feats).join(actual, "topic", "left").fillna(0, ["actual"]).collect()
-    import statistics
-
-    model_err = statistics.fmean(abs(max(r.prediction, 0) - r.actual) for r in pred)
-    mean_lag = statistics.fmean(abs(statistics.fmean(r[f"lag{k}"] for k in range(7)) - r.actual) for r in pred)
-    persistence = statistics.fmean(abs(r.lag0 - r.actual) for r in pred)
-    print("forecast MAE", model_err, "seven-day mean", mean_lag, "persistence", persistence)
-    assert model_err <= persistence, (model_err, mean_lag, persistence)
+    model_err, mean_err, persist_err = [], [], []
+    for i in (-1, -2, -3, -4):
+        held, prev = days[i], days[i - 1]
+        train_daily = daily.where(F.col("day") < F.lit(held))
+        rows = L.full_history(L.forecast_training_rows(train_daily, prev), L.history_start(train_daily))
+        model = L.fit_forecaster(rows)
+        feats = L.topic_lag_features(train_daily).where(F.col("day") == F.lit(prev))
+        actual = daily.where(F.col("day") == F.lit(held)).select("topic", F.col("count").alias("actual"))
+        pred = model.transform(feats).join(actual, "topic", "left").fillna(0, ["actual"]).collect()
+        model_err.append(statistics.fmean(abs(max(r.prediction, 0) - r.actual) for r in pred))
+        mean_err.append(statistics.fmean(abs(statistics.fmean(r[f"lag{k}"] for k in range(7)) - r.actual) for r in pred))
+        persist_err.append(statistics.fmean(abs(r.lag0 - r.actual) for r in pred))
+    m, b, p = statistics.fmean(model_err), statistics.fmean(mean_err), statistics.fmean(persist_err)
+    assert m < p, (m, b, p)
+    assert m <= 1.05 * b, (m, b, p)
 
 
 def test_forecast_job_runs(spark, sf0001):
