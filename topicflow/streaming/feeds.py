@@ -82,7 +82,7 @@ def _bucket(col: str = "landed_at") -> F.Column:
 
 def committed_buckets(spark: SparkSession, out_dir: str) -> set[int]:
     try:
-        rows = spark.read.schema("bucket BIGINT").json(f"{out_dir}/commits").collect()
+        rows = spark.read.schema("bucket BIGINT").json(f"{out_dir}/commits").select("bucket").distinct().collect()
     except Exception as err:
         if "PATH_NOT_FOUND" in str(err):
             return set()
@@ -116,10 +116,18 @@ def incremental_ingest(
             break
         chosen = files.where(F.col("bucket") == b).select("file_name", "landed_at")
         _write_outputs(classify_landed(lines, chosen), out_dir, f"bucket={b}")
-        spark.createDataFrame([(b,)], "bucket BIGINT").write.mode("overwrite").json(f"{out_dir}/commits/bucket={b}")
+        # The commit record lists the bucket's files; it is written only after the outputs.
+        chosen.select(F.lit(b).alias("bucket"), "file_name", "landed_at").write.mode("overwrite").json(
+            f"{out_dir}/commits/bucket={b}"
+        )
     return read_committed_posts(spark, out_dir)
 
 
+def committed_files(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The durable record of committed files: bucket, file_name, landed_at."""
+    return spark.read.schema("bucket BIGINT, file_name STRING, landed_at TIMESTAMP").json(f"{out_dir}/commits")
+
+
 def read_committed_posts(spark: SparkSession, out_dir: str) -> DataFrame:
     done = committed_buckets(spark, out_dir)
     if not done:
