@@ -23,8 +23,13 @@ def spread_out(df: DataFrame) -> DataFrame:
     many splits and is returned untouched, so this costs no shuffle at scale. Filters and
     column pruning still reach the scan below the exchange.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+    try:
+        target = df.sparkSession.sparkContext.defaultParallelism
+        arrived = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without a local SparkContext (remote clients) cannot inspect the scan.
+        return df
+    return df.repartition(target) if arrived < target else df
 
 
 def read_table(

@@ -18,16 +18,18 @@ _CONF_KEY = "spark.checkpoint.dir"
 def checkpoint_root(spark: SparkSession) -> str:
     """The session's checkpoint folder; set one up for local sessions that have none."""
     root = spark.conf.get(_CONF_KEY, None)
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        # Remote sessions manage checkpoints on the server from the same setting.
+        sc = None
     if not root:
-        master = spark.sparkContext.master
+        master = sc.master if sc is not None else spark.conf.get("spark.master", "")
         if not master.startswith("local"):
-            raise RuntimeError(
-                f"{_CONF_KEY} must name a shared folder when running on a cluster ({master})"
-            )
+            raise RuntimeError(f"{_CONF_KEY} must name a shared folder when running on a cluster ({master})")
         root = tempfile.mkdtemp(prefix="topicflow-ckpt-")
         spark.conf.set(_CONF_KEY, root)
-    sc = spark.sparkContext
-    if sc.getCheckpointDir() is None:
+    if sc is not None and sc.getCheckpointDir() is None:
         sc.setCheckpointDir(root)
     return root.rstrip("/")
 
