@@ -104,3 +104,11 @@ def test_follow_to_root_handles_loops(spark):
     links = spark.createDataFrame([(1, 2), (2, 3), (3, None), (4, 5), (5, 4), (6, 4)], "id BIGINT, next BIGINT")
     got = {r.id: (r.root, r.depth) for r in follow_to_root(spark, links).collect()}
     assert got == {1: (3, 2), 2: (3, 1), 3: (3, 0), 4: (None, None), 5: (None, None), 6: (None, None)}
+
+
+def test_reply_thread_roots_match_sql(spark, root):
+    assert_same_rows(G.reply_thread_roots(spark, root), root, G.REPLY_ROOTS_SQL)
+
+
+def test_mention_graph_components_on_odd_rows(spark, odd):
+    assert_same_rows(G.mention_graph_components(spark, odd), odd, G.MENTION_COMPONENTS_SQL)

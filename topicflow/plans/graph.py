@@ -86,3 +86,15 @@ MENTION_COMPONENTS_SQL = (
     "comp AS (SELECT id, min(c) AS component FROM r GROUP BY id) "
     "SELECT id AS user_id, component, count(*) OVER (PARTITION BY component) AS size FROM comp"
 )
+REPLY_ROOTS_SQL = (
+    "WITH RECURSIVE par AS (SELECT post_id, max(reply_to) AS parent FROM post_log GROUP BY post_id), "
+    "walk(start, cur, depth, path) AS (SELECT post_id, post_id, 0, [post_id] FROM par WHERE parent IS NOT NULL "
+    "UNION ALL SELECT w.start, p2.post_id, w.depth + 1, list_append(w.path, p2.post_id) FROM walk w "
+    "JOIN par p1 ON p1.post_id = w.cur JOIN par p2 ON p2.post_id = p1.parent WHERE NOT list_contains(w.path, p2.post_id)), "
+    "last AS (SELECT start, arg_max(cur, depth) AS cur, max(depth) AS depth, arg_max(path, depth) AS path FROM walk GROUP BY start) "
+    "SELECT l.start AS post_id, "
+    "CASE WHEN list_contains(l.path, p.parent) THEN NULL ELSE l.cur END AS root_id, "
+    "CASE WHEN list_contains(l.path, p.parent) THEN NULL ELSE CAST(l.depth AS INTEGER) END AS depth, "
+    "CASE WHEN list_contains(l.path, p.parent) THEN NULL ELSE p.parent IS NOT NULL AND p.parent NOT IN (SELECT post_id FROM par) END "
+    "AS missing_parent FROM last l JOIN par p ON p.post_id = l.cur"
+)
