@@ -84,22 +84,32 @@ def sort_windows_latest_first(spark: SparkSession, root: str) -> DataFrame:
 
 
 # The durations listed cover every unit the report accepts (seconds to days; weeks are
-# covered by weekly_trending_topics).
-DURATIONS = ("30 seconds", "15 minutes", "6 hours", "2 days")
+# covered by weekly_trending_topics), with their lengths in seconds.
+DURATIONS = (("30 seconds", 30), ("15 minutes", 15 * 60), ("6 hours", 6 * 3600), ("2 days", 2 * 86400))
 
 
-def trending_topics_by_duration(spark: SparkSession, root: str, durations: tuple[str, ...] = DURATIONS) -> DataFrame:
+def trending_topics_by_duration(spark: SparkSession, root: str, durations: tuple = DURATIONS) -> DataFrame:
     """The single top topic per window for several window lengths at once.
 
-    The topic rows are produced once and fanned out to each duration in one pass, so the
-    scan and tokenization are not repeated per duration.
+    Each topic row is fanned out to its window of every length in one generator, with
+    epoch-aligned bounds computed arithmetically, so texts are read and tokenized once for
+    all durations.
     """
-    topics = archive_topics(spark, root).select("created_at", "topic")
-    parts = None
-    for d in durations:
-        part = tumbling_windows(topics, d).select(F.lit(d).alias("duration"), *_WINDOW, "topic")
-        parts = part if parts is None else parts.unionByName(part)
-    counts = parts.groupBy("duration", *_WINDOW, "topic").agg(F.count(F.lit(1)).alias("count"))
+    topics = archive_topics(spark, root).select("created_at", "topic").where(F.col("created_at").isNotNull())
+    us = F.unix_micros("created_at")
+    spans = []
+    for label, seconds in durations:
+        width = seconds * 1_000_000
+        start = us - F.pmod(us, F.lit(width))
+        spans.append(
+            F.struct(
+                F.lit(label).alias("duration"),
+                F.timestamp_micros(start).alias("window_start"),
+                F.timestamp_micros(start + width).alias("window_end"),
+            )
+        )
+    fanned = topics.select("topic", F.inline(F.array(*spans)))
+    counts = fanned.groupBy("duration", *_WINDOW, "topic").agg(F.count(F.lit(1)).alias("count"))
     best = top_n(counts, ["duration", *_WINDOW], _by_count(), 1)
     return best.select("duration", *_WINDOW, "topic", "count")
 
