@@ -19,6 +19,7 @@ from topicflow.operators.daily import fan_out_days
 from topicflow.plans.daily import daily_counts
 from topicflow.plans.similarity import text_key
 from topicflow.sources.tables import read_table
+from topicflow.workspace import materialize
 
 ACCOUNT_FEATURES = [
     "log_followers",
@@ -163,7 +164,7 @@ def trend_forecast_next_day(spark: SparkSession, root: str, min_total: int = FRE
     """
     daily = daily_counts(spark, root)
     totals = daily.groupBy("topic").agg(F.sum("count").alias("total")).where(F.col("total") >= min_total)
-    daily = daily.join(totals.select("topic"), "topic", "left_semi")
+    daily = materialize(daily.join(totals.select("topic"), "topic", "left_semi"))
     last_day = daily.agg(F.max("day")).first()[0]
     model = fit_forecaster(full_history(forecast_training_rows(daily, last_day), history_start(daily)))
     latest = topic_lag_features(daily).where(F.col("day") == F.lit(last_day))
