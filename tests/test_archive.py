@@ -58,3 +58,13 @@ def test_rebuilding_some_days_equals_full_build(spark, sf0001):
 
 def test_upsert_feed_posts_into_archive(spark, root):
     assert_same_rows(AR.upsert_feed_posts_into_archive(spark, root), root, AR.ARCHIVE_UPSERT_SQL)
+
+
+def test_trend_jobs_read_the_materialized_counts(spark, sf0001):
+    from topicflow.plans import daily as D
+
+    path = AR.build_daily_topic_counts(read_table(spark, sf0001, "post_log"), fresh_folder(spark, "dtc-trends"))
+    for job in (D.slope_trending_topics, D.burst_topics, D.tfidf_daily_topics, D.topic_rank_changes, D.emerging_topics):
+        from_table = sorted(rows_of_spark(job(spark, sf0001, counts_table=path)), key=repr)
+        from_posts = sorted(rows_of_spark(job(spark, sf0001)), key=repr)
+        assert from_table == from_posts, job.__name__

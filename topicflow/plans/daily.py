@@ -26,8 +26,17 @@ def dated_topics(spark: SparkSession, root: str, extra: tuple[str, ...] = ()) ->
     return extract_topics(posts).withColumn("day", utc_date("created_at"))
 
 
-def daily_counts(spark: SparkSession, root: str) -> DataFrame:
-    return daily_topic_counts(dated_topics(spark, root))
+def daily_counts(spark: SparkSession, root: str, counts_table: str | None = None, reused: bool = False) -> DataFrame:
+    """Occurrences per (day, topic): from the day-partitioned counts table when one is given
+    (see ``archive.build_daily_topic_counts``), else computed from the archive's texts.
+
+    ``reused`` marks a job that reads the counts several times; computed counts are then
+    materialized once so the texts are tokenized once.
+    """
+    if counts_table:
+        return spark.read.parquet(counts_table).select("day", "topic", "count")
+    counts = daily_topic_counts(dated_topics(spark, root))
+    return materialize(counts) if reused else counts
 
 
 def _rank_daily(df: DataFrame, n: int, *order: str, item: str = "topic", group: tuple[str, ...] = ("day",)) -> DataFrame:
@@ -51,9 +60,9 @@ def latest_profiles(spark: SparkSession, root: str, columns: tuple[str, ...]) ->
 # ---------------------------------------------------------------- trend scores
 
 
-def slope_trending_topics(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
+def slope_trending_topics(spark: SparkSession, root: str, n: int = 5, counts_table: str | None = None) -> DataFrame:
     """Top topics per day by rise over the previous day's count (absent counts are 0)."""
-    d = previous_day_counts(materialize(daily_counts(spark, root))).withColumn("slope", F.col("count") - F.col("previous"))
+    d = previous_day_counts(daily_counts(spark, root, counts_table, reused=True)).withColumn("slope", F.col("count") - F.col("previous"))
     return _rank_daily(d, n, "slope").select("day", "rank", "topic", "count", "previous", "slope")
 
 
@@ -97,9 +106,9 @@ def decayed_topic_scores(spark: SparkSession, root: str, n: int = 5) -> DataFram
     return _rank_scores(scores, n, "score").select("day", "rank", "topic", "score")
 
 
-def burst_topics(spark: SparkSession, root: str, n: int = 5, min_count: int = 20) -> DataFrame:
+def burst_topics(spark: SparkSession, root: str, n: int = 5, min_count: int = 20, counts_table: str | None = None) -> DataFrame:
     """Topics whose count jumps above their own previous week: z = (c - mean) / (std + 1)."""
-    daily = materialize(daily_counts(spark, root))
+    daily = daily_counts(spark, root, counts_table, reused=True)
     hist = (
         fan_out_days(daily, range(1, 8))
         .groupBy("day", "topic")
@@ -112,23 +121,23 @@ def burst_topics(spark: SparkSession, root: str, n: int = 5, min_count: int = 20
     return _rank_daily(z, n, "z").select("day", "rank", "topic", "count", "z")
 
 
-def tfidf_daily_topics(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
+def tfidf_daily_topics(spark: SparkSession, root: str, n: int = 5, counts_table: str | None = None) -> DataFrame:
     """Top topics per day by count * ln(D / df): frequent that day, rare on other days."""
-    daily = materialize(daily_counts(spark, root))
+    daily = daily_counts(spark, root, counts_table, reused=True)
     df_x = daily.groupBy("topic").agg(F.count(F.lit(1)).alias("df"))
     n_days = daily.select(F.count_distinct("day")).scalar()
     scored = daily.join(df_x, "topic").withColumn("score", F.col("count") * F.ln(n_days / F.col("df")))
     return _rank_daily(scored, n, "score").select("day", "rank", "topic", "count", "score")
 
 
-def topic_rank_changes(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
+def topic_rank_changes(spark: SparkSession, root: str, n: int = 10, counts_table: str | None = None) -> DataFrame:
     """Each day's top topics with their rank that day and on the previous day.
 
     The previous-day rank of a listed topic is one plus the number of topics that beat it on
     that day. Only the top-N list (at most N rows per day) is broadcast against the previous
     day's counts, so no day's full vocabulary is ever sorted in one task.
     """
-    daily = materialize(daily_counts(spark, root))
+    daily = daily_counts(spark, root, counts_table, reused=True)
     top = _rank_daily(daily, n, "count").select("day", "topic", "rank")
     probe = (
         top.join(shift_days(daily, 1).withColumnRenamed("count", "pc"), ["day", "topic"], "left")
@@ -148,9 +157,9 @@ def topic_rank_changes(spark: SparkSession, root: str, n: int = 10) -> DataFrame
     return top.join(prev_rank, ["day", "topic"], "left").select("day", "topic", "rank", "prev_rank")
 
 
-def emerging_topics(spark: SparkSession, root: str, min_count: int = 10) -> DataFrame:
+def emerging_topics(spark: SparkSession, root: str, min_count: int = 10, counts_table: str | None = None) -> DataFrame:
     """Topics already frequent on the first day they ever appear."""
-    first = daily_counts(spark, root).groupBy("topic").agg(
+    first = daily_counts(spark, root, counts_table).groupBy("topic").agg(
         F.min("day").alias("first_day"), F.min_by("count", "day").alias("count")
     )
     return first.where(F.col("count") >= min_count).select("topic", "first_day", "count")
