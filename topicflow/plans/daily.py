@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from topicflow.functions.text import content_tokens, stop_list_sql, token_array
+from topicflow.functions.text import content_tokens, token_array
+from topicflow.functions.text import stop_list_sql as spark_stop_list
 from topicflow.functions.time import day_start, utc_date, utc_hour
 from topicflow.operators.daily import by_desc, daily_topic_counts, fan_out_days, previous_day_counts, shift_days
 from topicflow.operators.ranking import top_n
@@ -338,7 +339,7 @@ def link_domain_trends(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
 def phrase_trends(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
     """Top two-word phrases per day: adjacent tokens of a text, neither a stop word."""
     rows = _dated_rows(spark, root, ["text"]).select("day", token_array("text").alias("tok"))
-    stop = stop_list_sql()
+    stop = spark_stop_list()
     pairs = F.expr(
         "filter(transform(tok, (t, i) -> CASE WHEN i + 1 < size(tok) "
         f"AND NOT t IN ({stop}) AND NOT get(tok, i + 1) IN ({stop}) "
