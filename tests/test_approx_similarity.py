@@ -121,8 +121,6 @@ def test_near_duplicate_pairs_are_similar_and_link_copies(spark, sf0001):
     con = duck(sf0001)
     for pid, text in con.execute("SELECT post_id, arg_max(text, ingested_at) FROM post_log WHERE text IS NOT NULL GROUP BY post_id").fetchall():
         sets[pid] = text
-    from pyspark.sql import functions as F
-
     from topicflow.functions.text import STOP_WORDS, token_array
 
     df = spark.createDataFrame(list(sets.items()), "post_id BIGINT, text STRING")

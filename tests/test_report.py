@@ -8,7 +8,6 @@ import pytest
 from tests.conftest import assert_same_rows, rows_of_spark
 from topicflow.plans import feeds as P
 from topicflow.plans import report as R
-from topicflow.sources.tables import table_path
 from topicflow.workspace import fresh_folder
 
 

@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topicflow.plans.sqltext import utc
 from topicflow.sources import feeds as fd
 from topicflow.sources.tables import read_table, table_path
 from topicflow.workspace import fresh_folder
