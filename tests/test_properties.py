@@ -101,3 +101,42 @@ def test_feeds_are_parsed_once_each(spark, sf0001):
 
     text = classified_lines(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
     assert text.count("from_json") == 2
+
+
+PAIR_WORDS = ["apple", "kiwi", "mango", "pear", "plum", "fig", "lime"]
+
+
+@SLOW
+@given(
+    rows=st.lists(
+        st.tuples(st.integers(0, 47), st.lists(st.sampled_from(PAIR_WORDS), max_size=6)), min_size=1, max_size=30
+    )
+)
+def test_pruned_pair_counts_are_exact(spark, tmp_path_factory, rows):
+    import itertools
+
+    import topicflow.plans.daily as D
+
+    folder = tmp_path_factory.mktemp("pairs")
+    base = dt.datetime(2024, 1, 1)
+    data = [(i, base + dt.timedelta(hours=h), base, " ".join(ws)) for i, (h, ws) in enumerate(rows)]
+    spark.createDataFrame(data, "post_id BIGINT, created_at TIMESTAMP, ingested_at TIMESTAMP, text STRING").write.parquet(
+        str(folder / "post_log.parquet")
+    )
+    counts: dict[int, Counter] = {}
+    for h, ws in rows:
+        for a, b in itertools.combinations(sorted(set(ws)), 2):
+            counts.setdefault(h // 24, Counter())[(a, b)] += 1
+    want = {
+        d: [(a, b, c) for (a, b), c in sorted(cs.items(), key=lambda kv: (-kv[1], kv[0]))[:3]] for d, cs in counts.items()
+    }
+    saved = D.PAIR_CANDIDATE_TOPICS
+    D.PAIR_CANDIDATE_TOPICS = 2  # force the pruning bar to matter
+    try:
+        out = D.topic_cooccurrence_pairs(spark, str(folder), n=3).collect()
+    finally:
+        D.PAIR_CANDIDATE_TOPICS = saved
+    got: dict[int, list] = {}
+    for r in sorted(out, key=lambda r: (r.day, r.rank)):
+        got.setdefault((r.day - dt.date(2024, 1, 1)).days, []).append((r.topic_a, r.topic_b, r.rows))
+    assert got == want

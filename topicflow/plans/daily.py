@@ -350,33 +350,55 @@ def phrase_trends(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
     return _rank_daily(counts, n, "count", item="phrase").select("day", "rank", "phrase", "count")
 
 
+# Topics per day whose pairs give the first lower bound for the pruned pair count.
+PAIR_CANDIDATE_TOPICS = 50
+
+
+def _pairs(ts_col: str) -> F.Column:
+    """Every unordered pair (a < b) of a sorted array of distinct strings."""
+    n_ts = F.size(ts_col)
+    idx = F.sequence(F.lit(0), F.greatest(n_ts - 1, F.lit(0)))
+    ij = F.filter(F.flatten(F.transform(idx, lambda i: F.transform(idx, lambda j: F.array(i, j)))), lambda p: p[0] < p[1])
+    return F.transform(ij, lambda p: F.struct(F.get(F.col(ts_col), p[0]).alias("a"), F.get(F.col(ts_col), p[1]).alias("b")))
+
+
+def _pair_counts(rows: DataFrame, ts_col: str) -> DataFrame:
+    pairs = rows.where(F.size(ts_col) >= 2).select("day", F.explode(_pairs(ts_col)).alias("pr"))
+    return pairs.groupBy("day", F.col("pr.a").alias("topic_a"), F.col("pr.b").alias("topic_b")).agg(
+        F.count(F.lit(1)).alias("rows")
+    )
+
+
 def topic_cooccurrence_pairs(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
-    """Per day, the topic pairs found together in most rows (each pair once per row).
+    """Per day, the topic pairs found together in most rows (each pair once per row), exactly.
 
-    Pairs are formed inside each row from its sorted distinct topics, so the work per row is
-    quadratic only in that row's own distinct topics; counts combine map-side per (day, pair).
+    A pair cannot occur in more rows than either of its topics, so pairs are only formed
+    among topics frequent enough to reach the day's top N. The bar L comes from the pairs of
+    each day's most widespread topics: their N-th best count is a lower bound on the true
+    N-th best, so any pair in the true top N (ties included) has both topics in at least L
+    rows. Rows then pair only their topics that clear L, instead of all their topics.
     """
     rows = _dated_rows(spark, root, ["text"]).select("day", token_array("text").alias("tok"))
-    topics = F.array_sort(F.array_distinct(content_tokens("tok")))
-    rows = rows.select("day", topics.alias("ts"))
-    n_ts = F.size("ts")
-    pair_idx = F.filter(
-        F.flatten(
-            F.transform(
-                F.sequence(F.lit(0), F.greatest(n_ts - 1, F.lit(0))),
-                lambda i: F.transform(F.sequence(F.lit(0), F.greatest(n_ts - 1, F.lit(0))), lambda j: F.array(i, j)),
-            )
-        ),
-        lambda p: p[0] < p[1],
-    )
-    pairs = rows.where(n_ts >= 2).select(
-        "day",
-        F.explode(F.transform(pair_idx, lambda p: F.struct(F.get(F.col("ts"), p[0]).alias("a"), F.get(F.col("ts"), p[1]).alias("b")))).alias("pr"),
+    rows = rows.select("day", F.array_sort(F.array_distinct(content_tokens("tok"))).alias("ts"))
+    rows = rows.where(F.size("ts") >= 2).withColumn("rid", F.monotonically_increasing_id())
+    occ = rows.select("rid", "day", F.explode("ts").alias("topic"))
+    spread = materialize(occ.groupBy("day", "topic").agg(F.count(F.lit(1)).alias("df")))
+
+    # At most PAIR_CANDIDATE_TOPICS topics per day: bounded, broadcast to every row.
+    cand = top_n(spread, ["day"], [F.desc("df"), F.asc("topic")], PAIR_CANDIDATE_TOPICS)
+    cand = cand.groupBy("day").agg(F.collect_list("topic").alias("cand"))
+    with_cand = rows.join(F.broadcast(cand), "day").select("day", F.array_sort(F.array_intersect("ts", "cand")).alias("cs"))
+    first = top_n(_pair_counts(with_cand, "cs"), ["day"], [F.desc("rows"), F.asc("topic_a"), F.asc("topic_b")], n)
+    best = first.groupBy("day").agg(F.count(F.lit(1)).alias("k"), F.min("rows").alias("nth"))
+    # Every day gets a bar; a day with fewer than n candidate pairs gets no pruning (bar 1).
+    bar = cand.select("day").join(best, "day", "left").select(
+        "day", F.when(F.col("k") >= n, F.col("nth")).otherwise(F.lit(1)).alias("bar")
     )
-    counts = pairs.groupBy("day", F.col("pr.a").alias("topic_a"), F.col("pr.b").alias("topic_b")).agg(
-        F.count(F.lit(1)).alias("rows")
-    )
-    ranked = top_n(counts, ["day"], [F.desc("rows"), F.asc("topic_a"), F.asc("topic_b")], n)
+
+    # One bar per day: bounded, broadcast.
+    frequent = spread.join(F.broadcast(bar), "day").where(F.col("df") >= F.col("bar")).select("day", "topic")
+    kept = occ.join(frequent, ["day", "topic"]).groupBy("rid", "day").agg(F.array_sort(F.collect_list("topic")).alias("fs"))
+    ranked = top_n(_pair_counts(kept, "fs"), ["day"], [F.desc("rows"), F.asc("topic_a"), F.asc("topic_b")], n)
     return ranked.select("day", "rank", "topic_a", "topic_b", "rows")
 
 
