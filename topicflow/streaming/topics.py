@@ -45,16 +45,18 @@ def counted_occurrences(stream: DataFrame, duration: str, lateness: str) -> Data
     return extract_topics(on_time)
 
 
-def _watermark_delay(lateness: str) -> str:
-    from datetime import timedelta
+_UNIT_SECONDS = {"second": 1, "minute": 60, "hour": 3600, "day": 86400, "week": 604800}
+
 
-    def secs(s: str) -> int:
-        n, unit = s.split()
-        unit = unit.rstrip("s")
-        return int(n) * {"second": 1, "minute": 60, "hour": 3600, "day": 86400, "week": 604800}[unit]
+def _seconds(duration: str) -> int:
+    """Length of a simple duration such as '6 hours' or '1 day'."""
+    amount, unit = duration.split()
+    return int(amount) * _UNIT_SECONDS[unit.rstrip("s")]
 
-    total = secs(lateness) + secs(SKEW_MARGIN) + 3600
-    return f"{int(timedelta(seconds=total).total_seconds())} seconds"
+
+def _watermark_delay(lateness: str) -> str:
+    """Watermark delay: the allowed lateness, a clock-skew margin and one more hour."""
+    return f"{_seconds(lateness) + _seconds(SKEW_MARGIN) + 3600} seconds"
 
 
 def windowed_counts(stream: DataFrame, duration: str, lateness: str) -> DataFrame:
