@@ -21,11 +21,11 @@ REJECT_SCHEMA = "feed STRING, file_name STRING, line_no BIGINT, reason STRING, v
 
 def classify_landed(lines: DataFrame, manifest: DataFrame) -> DataFrame:
     """Lines of listed files classified by their own feed's rules, with the file's landed_at."""
-    listed = lines.join(manifest.select("file_name", "landed_at"), "file_name")
+    files = manifest.select("file_name", "landed_at")
+    listed = lines.join(files.select("file_name"), "file_name", "left_semi")
     flat = fd.classify_feed_lines(listed.where(F.col("feed") == "flat"), fd.FLAT)
     env = fd.classify_feed_lines(listed.where(F.col("feed") == "envelope"), fd.ENVELOPE)
-    landed = listed.select("file_name", "line_no", "landed_at").dropDuplicates(["file_name", "line_no"])
-    return flat.unionByName(env).join(landed, ["file_name", "line_no"])
+    return flat.unionByName(env).join(files, "file_name")
 
 
 def _write_outputs(classified: DataFrame, out_dir: str, part: str) -> None:
