@@ -138,3 +138,21 @@ def test_near_duplicate_pairs_are_similar_and_link_copies(spark, sf0001):
     for members in groups.values():
         rep = min(members)
         assert all((rep, m) in linked for m in members if m != rep)
+
+
+def test_hourly_sketches_roll_up_to_days(spark, sf0001):
+    from topicflow.plans.windows import archive_topics
+
+    hourly = AP.vocabulary_sketches(archive_topics(spark, sf0001), "1 hour")
+    daily = {r.window_start: (r.topics_est, r.occurrences) for r in AP.rollup_vocabulary(hourly, "1 day").collect()}
+    sql = (
+        "SELECT time_bucket(INTERVAL '1 day', ts, TIMESTAMP '1970-01-01') AS w, count(DISTINCT topic), count(*) FROM ("
+        + topic_rows_sql(f"{utc('p.created_at')} AS ts", where="p.created_at IS NOT NULL")
+        + ") GROUP BY w"
+    )
+    want = {r[0]: (r[1], r[2]) for r in duck(sf0001).execute(sql).fetchall()}
+    assert set(daily) == set(want)
+    for k, (est, occ) in daily.items():
+        exact, occ_exact = want[k]
+        assert occ == occ_exact
+        assert abs(est - exact) <= 0.1 * exact + 1

@@ -24,10 +24,29 @@ TOP_K_ITEMS = 10000
 
 def approx_window_vocabulary_size(spark: SparkSession, root: str, duration: str = "1 hour") -> DataFrame:
     """Approximate distinct topics (HLL sketch) and exact occurrences per window."""
-    t = tumbling_windows(archive_topics(spark, root).select("created_at", "topic"), duration)
+    sketches = vocabulary_sketches(archive_topics(spark, root), duration)
+    return sketches.select(
+        "window_start", "window_end", F.hll_sketch_estimate("sketch").alias("topics_est"), "occurrences"
+    )
+
+
+def vocabulary_sketches(topics: DataFrame, duration: str = "1 hour") -> DataFrame:
+    """Per window: an HLL sketch of its topics (binary, mergeable) and exact occurrences.
+
+    Stored once, the sketches answer distinct-topic questions for any coarser window by
+    merging (:func:`rollup_vocabulary`) without rereading the occurrences.
+    """
+    t = tumbling_windows(topics.select("created_at", "topic"), duration)
     return t.groupBy("window_start", "window_end").agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg("topic", HLL_LG_K)).alias("topics_est"),
-        F.count(F.lit(1)).alias("occurrences"),
+        F.hll_sketch_agg("topic", HLL_LG_K).alias("sketch"), F.count(F.lit(1)).alias("occurrences")
+    )
+
+
+def rollup_vocabulary(sketches: DataFrame, duration: str) -> DataFrame:
+    """Merge window sketches into coarser windows: approximate distinct topics and occurrences."""
+    coarse = tumbling_windows(sketches.withColumnRenamed("window_start", "ts").drop("window_end"), duration, "ts")
+    return coarse.groupBy("window_start", "window_end").agg(
+        F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("topics_est"), F.sum("occurrences").alias("occurrences")
     )
 
 
