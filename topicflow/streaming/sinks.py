@@ -39,3 +39,9 @@ def read_upserted(spark: SparkSession, path: str, schema: str, keys: Sequence[st
     values = [c for c in rows.columns if c not in (*keys, "batch_id")]
     latest = F.max_by(F.struct(*values), "batch_id")
     return rows.groupBy(*keys).agg(latest.alias("_v")).select(*keys, "_v.*")
+
+
+def compact(spark: SparkSession, path: str, schema: str, keys: Sequence[str], out: str) -> str:
+    """Write the upserted table's current rows (latest batch per key) as one table at ``out``."""
+    read_upserted(spark, path, schema, keys).write.mode("overwrite").parquet(out)
+    return out
