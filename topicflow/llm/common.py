@@ -17,10 +17,10 @@ COMMON_SHARE = 1 << 18
 SEEN_OFTEN = 4
 
 
-def common_runs(docs: DataFrame, text: str, length: int, lower: bool) -> np.ndarray:
-    """Sorted hashes of the common runs of ``length`` words: at most ``COMMON_SHARE``.
+def common_runs(docs: DataFrame, text: str, length: int, lower: bool) -> tuple[np.ndarray, int]:
+    """Sorted hashes of the common runs of ``length`` words, at most ``COMMON_SHARE``, and the number of all runs.
 
-    They only steer routing: results are the same whichever runs are in the list.
+    The hashes only steer routing: results are the same whichever runs are in the list.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -37,7 +37,8 @@ def common_runs(docs: DataFrame, text: str, length: int, lower: bool) -> np.ndar
     # The row without a run counts all of them, so it comes first.
     top = counts.orderBy(F.desc("n"), "run").limit(COMMON_SHARE + 1).collect()
     total = next((r.n for r in top if r.run is None), 0)
-    return np.sort(np.array([r.run for r in top if r.run is not None and r.n * COMMON_SHARE >= total], np.int64).view(np.uint64))
+    common = np.array([r.run for r in top if r.run is not None and r.n * COMMON_SHARE >= total], np.int64)
+    return np.sort(common.view(np.uint64)), total or 0
 
 
 def is_common(hashes: np.ndarray, common: np.ndarray) -> np.ndarray:
