@@ -22,6 +22,8 @@ _SEPARATOR = np.zeros(256, bool)
 _SEPARATOR[[0x20, *range(0x09, 0x0E)]] = True
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
+#: Lower case, and a space for each ASCII character that is neither letter nor digit.
+_PLAIN = np.array([_LOWER[b] if b > 127 or chr(b).isalnum() else 32 for b in range(256)], np.uint8)
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -83,15 +85,18 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, offsets - offsets[0]
 
 
-def split_words(column: pa.Array, lower: bool = False) -> Words:
-    """Words of each text of a string or binary column; ``lower`` turns A-Z into a-z."""
+def split_words(column: pa.Array, lower: bool = False, plain: bool = False) -> Words:
+    """Words of each text of a string or binary column.
+
+    ``lower`` turns A-Z into a-z; ``plain`` also takes ASCII punctuation for white space.
+    """
     raw, offsets = text_bytes(column)
     n = len(column)
     # A separator after each text keeps words of two texts apart.
     data = np.full(len(raw) + n, 32, np.uint8)
     own = np.ones(len(data), bool)
     own[offsets[1:] + np.arange(n)] = False
-    data[own] = _LOWER[raw] if lower else raw
+    data[own] = _PLAIN[raw] if plain else _LOWER[raw] if lower else raw
     space = _SEPARATOR[data]
     before = np.concatenate([[True], space[:-1]])
     begins, ends = np.flatnonzero(~space & before), np.flatnonzero(space & ~before)
