@@ -18,6 +18,7 @@ A null text is an empty document: it has its end token only. Repeated rows are p
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -31,7 +32,11 @@ from topicflow.llm.words import slices
 #: Open windows that a task holds at most.
 OPEN_WINDOWS = 2048
 #: Words whose tokens a task remembers.
-KNOWN_WORDS = 300_000
+KNOWN_WORDS = 800_000
+
+
+#: A space that no word follows.
+_UNEVEN = re.compile(r" (?:\s|$)")
 
 
 class Encoder:
@@ -43,15 +48,27 @@ class Encoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         self.known: dict[str, bytes] = {}
+        self.spaced: dict[str, bytes] = {}
+
+    def _learn(self, known: dict[str, bytes], before: str, words: set[str]) -> None:
+        if len(known) > KNOWN_WORDS // 2:
+            known.clear()
+            new = list(words)
+        else:
+            new = list(words.difference(known))
+        for word, found in zip(new, self.tokenizer.encode_batch_fast([before + w for w in new], add_special_tokens=False), strict=True):
+            known[word] = np.array(found.ids, "<u4").tobytes()
 
     def __call__(self, texts: list[str]) -> list[bytes]:
-        pieces = [_pieces(text) for text in texts]
-        if len(self.known) > KNOWN_WORDS:
-            self.known.clear()
-        new = list(set().union(*pieces).difference(self.known))
-        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-            self.known[word] = np.array(found.ids, "<u4").tobytes()
-        return [b"".join(map(self.known.__getitem__, x)) for x in pieces]
+        # Where single spaces part the words, all but the first piece are a space and a word.
+        plain = [not _UNEVEN.search(text) for text in texts]
+        pieces = [text.split(" ") if even else _pieces(text) for text, even in zip(texts, plain, strict=True)]
+        self._learn(self.known, "", {x[0] for x, even in zip(pieces, plain, strict=True) if even}.union(*(x for x, even in zip(pieces, plain, strict=True) if not even)))
+        self._learn(self.spaced, " ", set().union(*(x[1:] for x, even in zip(pieces, plain, strict=True) if even)))
+        return [
+            self.known[x[0]] + b"".join(map(self.spaced.__getitem__, x[1:])) if even else b"".join(map(self.known.__getitem__, x))
+            for x, even in zip(pieces, plain, strict=True)
+        ]
 
 
 def _pieces(text: str) -> list[str]:
