@@ -95,7 +95,7 @@ def test_reply_thread_roots_match_brute_force(spark, root):
     parent = dict(rows)
     want = _walk_brute(parent, set(parent))
     got = {r.post_id: (r.root_id, r.depth, r.missing_parent) for r in G.reply_thread_roots(spark, root).collect()}
-    got = {k: (v if v[0] is not None else (None, None, None)) for k, v in got.items()}
+    want = {k: (v if v[0] is not None else (None, None, False)) for k, v in want.items()}
     assert got == want
 
 

@@ -27,10 +27,6 @@ def test_weekly_trending_topics(spark, root):
     assert_same_rows(W.weekly_trending_topics(spark, root), root, W.WEEKLY_TOP10_TRENDING_SQL, ordered=True)
 
 
-def test_collect_window_topics(spark, root):
-    assert_same_rows(W.collect_window_topics(spark, root), root, W.DAILY_TOPIC_BAGS_SQL)
-
-
 def test_trending_topics_by_duration(spark, root):
     assert_same_rows(W.trending_topics_by_duration(spark, root), root, W.TOP_TOPIC_PER_DURATION_SQL)
 

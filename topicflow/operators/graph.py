@@ -41,6 +41,8 @@ def connected_components(spark: SparkSession, nodes: DataFrame, edges: DataFrame
         labels = new
         if changed == 0:
             break
+    else:
+        raise RuntimeError(f"components are not complete after {max_rounds} rounds")
     return labels.withColumnRenamed("label", "component")
 
 
@@ -85,6 +87,8 @@ def pagerank(
         dangling = stats["dangling"] or 0.0
         if stats["delta"] < tol:
             break
+    else:
+        raise RuntimeError(f"scores still change by more than {tol} after {max_rounds} rounds")
     return state.select("id", "score")
 
 
@@ -119,6 +123,8 @@ def follow_to_root(spark: SparkSession, links: DataFrame, max_rounds: int = 64)
         if now == pending:
             break
         pending = now
+    else:
+        raise RuntimeError(f"walks are not complete after {max_rounds} rounds")
     return state.select(
         "id",
         F.when(F.col("done"), F.col("ptr")).alias("root"),

@@ -41,20 +41,3 @@ def count_window_topics(
         .groupBy("window_start", "window_end", topic_col)
         .agg(F.count(F.lit(1)).alias("count"))
     )
-
-
-def collect_window_topics(
-    topics: DataFrame, duration: str, time_col: str = "created_at", topic_col: str = "topic"
-) -> DataFrame:
-    """Every occurrence per window as one array sorted by byte order.
-
-    Occurrences are first counted per (window, topic) with a map-side partial count, so the
-    shuffle carries distinct topics with counts rather than every occurrence; the bag is
-    rebuilt from the sorted (topic, count) pairs after the shuffle. The array still holds a
-    window's whole bag by definition and must fit in one row; callers that only need
-    rankings should use :func:`count_window_topics`.
-    """
-    counts = count_window_topics(topics, duration, time_col, topic_col)
-    pairs = F.sort_array(F.collect_list(F.struct(F.col(topic_col).alias("t"), F.col("count").alias("n"))))
-    bag = F.flatten(F.transform(pairs, lambda p: F.array_repeat(p["t"], p["n"].cast("int"))))
-    return counts.groupBy("window_start", "window_end").agg(bag.alias("topics"))

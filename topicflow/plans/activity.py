@@ -74,7 +74,7 @@ def top_posters_per_day(spark: SparkSession, root: str, n: int = 10) -> DataFram
     top = top_n(per, ["day"], [F.desc("rows"), F.asc("user_id")], n)
     # Only the ranked users' profile versions are needed: at most n per day, so that list is
     # broadcast to cut the profile table down before its versions are reduced.
-    wanted = F.broadcast(top.select("user_id").distinct())
+    wanted = top.select("user_id").distinct()
     versions = read_table(spark, root, "accounts", ["user_id", "updated_at", "screen_name"]).join(wanted, "user_id", "left_semi")
     names = versions.groupBy("user_id").agg(F.max_by("screen_name", "updated_at").alias("screen_name"))
     return top.join(names, "user_id", "left").select("day", "rank", "user_id", "rows", "screen_name")

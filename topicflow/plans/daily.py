@@ -113,12 +113,15 @@ def burst_topics(spark: SparkSession, root: str, n: int = 5, min_count: int = 20
     hist = (
         fan_out_days(daily, range(1, 8))
         .groupBy("day", "topic")
-        .agg(F.sum("count").alias("s1"), F.sum(F.col("count") * F.col("count")).alias("s2"))
+        .agg(F.collect_list(F.col("count").cast("double")).alias("past"))
     )
-    cand = daily.where(F.col("count") >= min_count).join(hist, ["day", "topic"], "left").fillna(0, ["s1", "s2"])
-    mean = F.col("s1") / 7.0
-    std = F.sqrt(F.greatest(F.col("s2") / 7.0 - mean * mean, F.lit(0.0)))
-    z = cand.withColumn("z", (F.col("count") - mean) / (std + 1.0))
+    cand = daily.where(F.col("count") >= min_count).join(hist, ["day", "topic"], "left")
+    # Days without the topic count as zero; squares of deviations stay exact for large counts.
+    week = F.coalesce("past", F.array().cast("array<double>"))
+    cand = cand.withColumn("week", F.concat(week, F.array_repeat(F.lit(0.0), 7 - F.size(week))))
+    cand = cand.withColumn("mean", F.aggregate("week", F.lit(0.0), lambda a, x: a + x) / 7.0)
+    square = F.aggregate(F.transform("week", lambda x: F.pow(x - F.col("mean"), 2)), F.lit(0.0), lambda a, x: a + x)
+    z = cand.withColumn("z", (F.col("count") - F.col("mean")) / (F.sqrt(square / 7.0) + 1.0))
     return _rank_daily(z, n, "z").select("day", "rank", "topic", "count", "z")
 
 
@@ -147,7 +150,7 @@ def topic_rank_changes(spark: SparkSession, root: str, n: int = 10, counts_table
     )
     # The probe side is bounded by N rows per day.
     beaters = daily.join(
-        F.broadcast(probe),
+        probe,
         (daily["day"] == probe["pday"])
         & ((daily["count"] > probe["pc"]) | ((daily["count"] == probe["pc"]) & (daily["topic"] < probe["t"]))),
     )
@@ -219,7 +222,7 @@ def trending_without_heavy_posters(spark: SparkSession, root: str, n: int = 5) -
     per_user = materialize(rows.groupBy("day", "user_id").agg(F.count(F.lit(1)).alias("r")))
     per_day = per_user.groupBy("day").agg(F.sum("r").alias("total"))
     heavy = per_user.join(per_day, "day").where(F.col("r") > HEAVY_SHARE * F.col("total")).select("day", "user_id")
-    kept = rows.join(F.broadcast(heavy), ["day", "user_id"], "left_anti")
+    kept = rows.join(heavy, ["day", "user_id"], "left_anti")
     counts = extract_topics(kept).groupBy("day", "topic").agg(F.count(F.lit(1)).alias("count"))
     n_heavy = heavy.groupBy("day").agg(F.count(F.lit(1)).alias("heavy_posters"))
     ranked = _rank_daily(counts, n, "count")
@@ -251,7 +254,7 @@ def topic_author_concentration(spark: SparkSession, root: str, n: int = 5) -> Da
     daily = utd.groupBy("day", "topic").agg(F.sum("c").alias("count"))
     top = _rank_daily(daily, n, "count")
     # The top list holds at most n rows per day.
-    mine = utd.join(F.broadcast(top.select("day", "topic")), ["day", "topic"], "left_semi")
+    mine = utd.join(top.select("day", "topic"), ["day", "topic"], "left_semi")
     best = mine.groupBy("day", "topic").agg(
         F.max_by("user_id", F.struct(F.col("c"), -F.col("user_id"))).alias("top_user"),
         F.max("c").alias("top_c"),
@@ -387,7 +390,7 @@ def topic_cooccurrence_pairs(spark: SparkSession, root: str, n: int = 10) -> Dat
     # At most PAIR_CANDIDATE_TOPICS topics per day: bounded, broadcast to every row.
     cand = top_n(spread, ["day"], [F.desc("df"), F.asc("topic")], PAIR_CANDIDATE_TOPICS)
     cand = cand.groupBy("day").agg(F.collect_list("topic").alias("cand"))
-    with_cand = rows.join(F.broadcast(cand), "day").select("day", F.array_sort(F.array_intersect("ts", "cand")).alias("cs"))
+    with_cand = rows.join(cand, "day").select("day", F.array_sort(F.array_intersect("ts", "cand")).alias("cs"))
     first = top_n(_pair_counts(with_cand, "cs"), ["day"], [F.desc("rows"), F.asc("topic_a"), F.asc("topic_b")], n)
     best = first.groupBy("day").agg(F.count(F.lit(1)).alias("k"), F.min("rows").alias("nth"))
     # Every day gets a bar; a day with fewer than n candidate pairs gets no pruning (bar 1).
@@ -396,7 +399,7 @@ def topic_cooccurrence_pairs(spark: SparkSession, root: str, n: int = 10) -> Dat
     )
 
     # One bar per day: bounded, broadcast.
-    frequent = spread.join(F.broadcast(bar), "day").where(F.col("df") >= F.col("bar")).select("day", "topic")
+    frequent = spread.join(bar, "day").where(F.col("df") >= F.col("bar")).select("day", "topic")
     kept = occ.join(frequent, ["day", "topic"]).groupBy("rid", "day").agg(F.array_sort(F.collect_list("topic")).alias("fs"))
     ranked = top_n(_pair_counts(kept, "fs"), ["day"], [F.desc("rows"), F.asc("topic_a"), F.asc("topic_b")], n)
     return ranked.select("day", "rank", "topic_a", "topic_b", "rows")

@@ -94,9 +94,14 @@ def ingest_feeds(spark: SparkSession, flat_path: str | None, envelope_path: str
 
 def clean_feed_posts(spark: SparkSession, root: str) -> DataFrame:
     """Both raw feeds as one posts table, written once and read back."""
-    out = fresh_folder(spark, "feed-posts")
-    posts_path, _ = ingest_feeds(spark, table_path(root, "flat_lines"), table_path(root, "envelope_lines"), out)
-    return spark.read.schema(fd.CLASSIFIED_SCHEMA).parquet(posts_path).select(*fd.POST_COLUMNS)
+    return _written_lines(spark, root).where("outcome = 'post'").select(*fd.POST_COLUMNS)
+
+
+def _written_lines(spark: SparkSession, root: str) -> DataFrame:
+    """All feed lines in a new table with posts and rejected lines; empty if both feeds are missing."""
+    out = fresh_folder(spark, "feed-lines")
+    ingest_feeds(spark, table_path(root, "flat_lines"), table_path(root, "envelope_lines"), out)
+    return spark.read.schema(f"{fd.CLASSIFIED_SCHEMA}, outcome STRING").parquet(out)
 
 
 def incremental_feed_ingest(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
@@ -109,8 +114,11 @@ def incremental_feed_ingest(spark: SparkSession, root: str, out_dir: str | None
 
 
 def quarantine_rejected_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Every feed line that yields no post, with the first failing test as its reason."""
-    return fd.rejected_of(classified_lines(spark, root))
+    """Every feed line that yields no post, with the first failing test as its reason.
+
+    The lines are written to a quarantine table, from which they are read back.
+    """
+    return fd.rejected_of(_written_lines(spark, root).where("outcome = 'rejected'"))
 
 
 def scan_optional_feed(

@@ -52,7 +52,7 @@ def reply_thread_roots(spark: SparkSession, root: str) -> DataFrame:
     replies = linked.where(F.col("reply_to").isNotNull()).select(F.col("post_id").alias("id"))
     out = replies.join(walks, "id").join(ends, "root", "left")
     return out.select(
-        F.col("id").alias("post_id"), F.col("root").alias("root_id"), "depth", F.col("missing").alias("missing_parent")
+        F.col("id").alias("post_id"), F.col("root").alias("root_id"), "depth", F.coalesce("missing", F.lit(False)).alias("missing_parent")
     )
 
 

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from topicflow.operators.ranking import check_n, nest_ranked, top_n
 from topicflow.operators.topics import extract_topics
-from topicflow.operators.windows import collect_window_topics as collect_bags
 from topicflow.operators.windows import count_window_topics as count_topics
 from topicflow.operators.windows import tumbling_windows
 from topicflow.plans.sqltext import topic_rows_sql, utc
@@ -67,11 +66,6 @@ def weekly_trending_topics(spark: SparkSession, root: str) -> DataFrame:
     return trending_windows(archive_topics(spark, root), 10, "1 week")
 
 
-def collect_window_topics(spark: SparkSession, root: str, duration: str = "1 day") -> DataFrame:
-    """Per day window, the full sorted bag of topic occurrences."""
-    return collect_bags(archive_topics(spark, root), duration)
-
-
 def tumbling_topic_windows(spark: SparkSession, root: str, duration: str = "1 hour") -> DataFrame:
     """Each topic occurrence with the bounds of the tumbling window holding it."""
     return tumbling_windows(archive_topics(spark, root), duration).select("post_id", *_WINDOW, "topic")
@@ -173,10 +167,6 @@ HOURLY_TOPIC_COUNTS_SQL = _window_counts_sql("1 hour")
 HOURLY_TOP3_TOPICS_SQL = _ranked_sql("1 hour", 3)
 DAILY_TOP5_TRENDING_SQL = _nested_sql("1 day", 5)
 WEEKLY_TOP10_TRENDING_SQL = _nested_sql("7 days", 10)
-DAILY_TOPIC_BAGS_SQL = (
-    f"SELECT {_bucket('1 day')} AS window_start, {_bucket('1 day')} + INTERVAL '1 day' AS window_end, "
-    f"list(topic ORDER BY topic) AS topics FROM ({_TOPICS}) WHERE created_at IS NOT NULL GROUP BY ALL"
-)
 TOP_TOPIC_PER_DURATION_SQL = " UNION ALL ".join(
     f"SELECT '{d}' AS duration, window_start, window_end, topic, count FROM ({_ranked_sql(w, 1)})"
     for d, w in (("30 seconds", "30 seconds"), ("15 minutes", "15 minutes"), ("6 hours", "6 hours"), ("2 days", "2 days"))

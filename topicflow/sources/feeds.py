@@ -22,7 +22,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicflow.functions.time import ENVELOPE_TIME_FORMAT, FLAT_TIME_FORMAT, parse_feed_time
-from topicflow.sources.tables import spread_out
 
 log = logging.getLogger(__name__)
 
@@ -96,7 +95,7 @@ def read_feed_lines(spark: SparkSession, path: str | None, fmt: str = "parquet")
                 F.lit(None).cast("bigint").alias("line_no"),
                 F.col("value"),
             )
-        return spread_out(spark.read.parquet(path).select("file_name", "line_no", "value"))
+        return spark.read.parquet(path).select("file_name", "line_no", "value")
     except AnalysisException as err:
         if err.getCondition() == "PATH_NOT_FOUND":
             log.warning("feed location %s does not exist; reading it as an empty feed", path)
@@ -108,14 +107,17 @@ def classify_feed_lines(lines: DataFrame, spec: FeedSpec) -> DataFrame:
     """Every line with either its post fields (reason null) or the first failing test.
 
     The JSON parse runs once per admitted line; the parsed struct is expanded in a separate
-    projection so the parser is not copied into each field reference.
+    projection so the parser is not copied into each field reference. A line is parsed as the
+    only element of an array, so text after the record makes it malformed.
     """
     screened = lines.select(
         F.lit(spec.name).alias("feed"), "file_name", "line_no", "value", spec.screen(F.col("value")).alias("_pre")
     )
-    parsed = screened.select(
-        "*",
-        F.inline(F.array(F.when(F.col("_pre").isNull(), F.from_json("value", spec.parse_schema)))),
+    record = f"struct<{spec.parse_schema}>"
+    one = F.from_json(F.concat(F.lit("["), "value", F.lit("]")), f"array<{record}>")
+    parsed = screened.withColumn("_records", F.when(F.col("_pre").isNull(), one)).select(
+        *screened.columns,
+        F.inline(F.when(F.size("_records") == 1, F.col("_records")).otherwise(F.array(F.lit(None).cast(record)))),
     )
     rec = F.col(spec.record_field) if spec.record_field else None
 

@@ -15,28 +15,7 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def spread_out(df: DataFrame) -> DataFrame:
-    """Round-robin a scan that arrived in fewer partitions than the session can run at once.
-
-    A table stored as a few large row groups is read by a few tasks only, which would leave
-    the per-row text work that follows on those few cores. A large table already arrives in
-    many splits and is returned untouched, so this costs no shuffle at scale. Filters and
-    column pruning still reach the scan below the exchange.
-    """
-    try:
-        target = df.sparkSession.sparkContext.defaultParallelism
-        arrived = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without a local SparkContext (remote clients) cannot inspect the scan.
-        return df
-    return df.repartition(target) if arrived < target else df
-
-
-def read_table(
-    spark: SparkSession, root: str, name: str, columns: Sequence[str] | None = None, spread: bool = True
-) -> DataFrame:
+def read_table(spark: SparkSession, root: str, name: str, columns: Sequence[str] | None = None) -> DataFrame:
     """Read table ``name`` under ``root``, optionally projected to ``columns``."""
     df = spark.read.parquet(table_path(root, name))
-    if columns:
-        df = df.select(*columns)
-    return spread_out(df) if spread else df
+    return df.select(*columns) if columns else df

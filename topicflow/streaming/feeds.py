@@ -1,5 +1,5 @@
 """Feed ingestion that survives stops: a Structured Streaming job over landed files and a
-batch job that commits landing-time buckets through a durable commit log.
+batch job that commits the files of each run to a durable log.
 
 Both produce the posts table of the feeds (plus each file's ``landed_at``) and a
 quarantine of rejected lines, and both process every line of every listed file exactly
@@ -8,11 +8,15 @@ once across any number of restarts.
 
 from __future__ import annotations
 
+import datetime as dt
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicflow.sources import feeds as fd
 from topicflow.streaming.sinks import read_batches
+from topicflow.workspace import materialize
 
 LANDED_LINE_SCHEMA = "feed STRING, file_name STRING, line_no BIGINT, value STRING"
 POST_SCHEMA = "feed STRING, file_name STRING, line_no BIGINT, post_id BIGINT, created_at TIMESTAMP, text STRING, landed_at TIMESTAMP"
@@ -73,21 +77,17 @@ def streaming_feed_ingest(spark: SparkSession, landing_dir: str, manifest: DataF
 
 # ---------------------------------------------------------------- committed batches
 
-BUCKET_SECONDS = 6 * 3600
-
 
-def _bucket(col: str = "landed_at") -> F.Column:
-    return F.floor(F.unix_seconds(col) / BUCKET_SECONDS).cast("bigint")
 
-
-def committed_buckets(spark: SparkSession, out_dir: str) -> set[int]:
+def committed_files(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The durable record of committed files: run, file_name, landed_at."""
+    schema = "run BIGINT, file_name STRING, landed_at TIMESTAMP"
     try:
-        rows = spark.read.schema("bucket BIGINT").json(f"{out_dir}/commits").select("bucket").distinct().collect()
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err):
-            return set()
+        return spark.read.schema(schema).json(f"{out_dir}/commits")
+    except AnalysisException as err:
+        if err.getCondition() == "PATH_NOT_FOUND":
+            return spark.createDataFrame([], schema)
         raise
-    return {r.bucket for r in rows}
 
 
 def incremental_ingest(
@@ -96,41 +96,32 @@ def incremental_ingest(
     flat_lines: DataFrame,
     envelope_lines: DataFrame,
     out_dir: str,
-    stop_after: int | None = None,
+    landed_before: dt.datetime | None = None,
 ) -> DataFrame:
-    """Ingest listed feed files in landing order, one landing-time bucket per batch.
+    """Ingest all listed feed files that no earlier run has committed, in one scan.
 
-    A bucket's posts and quarantine are written to their own folders with overwrite, and
-    only then is the bucket recorded in the commit log. A stop at any point leaves either
-    a committed bucket or one that the next run rewrites in full; readers see committed
-    buckets only. ``stop_after`` ends the run after that many new buckets (for restarts).
+    A run writes posts and quarantine to folders of its own and only then records its files in
+    the commit log. A stop at any point leaves the files uncommitted, and the next run takes them
+    again under the same run number; readers see committed runs only. A file counts as new by its
+    name, whenever it lands. ``landed_before`` leaves later files to the next run.
     """
     lines = flat_lines.select(F.lit("flat").alias("feed"), "file_name", "line_no", "value").unionByName(
         envelope_lines.select(F.lit("envelope").alias("feed"), "file_name", "line_no", "value")
     )
-    files = manifest.select("file_name", "landed_at", _bucket().alias("bucket"))
-    done = committed_buckets(spark, out_dir)
-    todo = sorted(r.bucket for r in files.select("bucket").distinct().collect() if r.bucket not in done)
-    for i, b in enumerate(todo):
-        if stop_after is not None and i >= stop_after:
-            break
-        chosen = files.where(F.col("bucket") == b).select("file_name", "landed_at")
-        _write_outputs(classify_landed(lines, chosen), out_dir, f"bucket={b}")
-        # The commit record lists the bucket's files; it is written only after the outputs.
-        chosen.select(F.lit(b).alias("bucket"), "file_name", "landed_at").write.mode("overwrite").json(
-            f"{out_dir}/commits/bucket={b}"
-        )
+    committed = committed_files(spark, out_dir)
+    run = committed.agg(F.coalesce(F.max("run") + 1, F.lit(0))).first()[0]
+    files = manifest.select("file_name", "landed_at").join(committed, "file_name", "left_anti")
+    if landed_before is not None:
+        files = files.where(F.col("landed_at") < F.lit(landed_before))
+    files = materialize(files)
+    if not files.isEmpty():
+        _write_outputs(classify_landed(lines, files), out_dir, f"run={run}")
+        files.select("file_name", "landed_at").write.mode("overwrite").json(f"{out_dir}/commits/run={run}")
     return read_committed_posts(spark, out_dir)
 
 
-def committed_files(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The durable record of committed files: bucket, file_name, landed_at."""
-    return spark.read.schema("bucket BIGINT, file_name STRING, landed_at TIMESTAMP").json(f"{out_dir}/commits")
-
-
 def read_committed_posts(spark: SparkSession, out_dir: str) -> DataFrame:
-    done = committed_buckets(spark, out_dir)
-    if not done:
+    runs = [r.run for r in committed_files(spark, out_dir).select("run").distinct().collect()]
+    if not runs:
         return spark.createDataFrame([], POST_SCHEMA)
-    posts = spark.read.schema(f"{POST_SCHEMA}, bucket BIGINT").parquet(f"{out_dir}/posts")
-    return posts.where(F.col("bucket").isin(sorted(done))).drop("bucket")
+    return spark.read.schema(POST_SCHEMA).parquet(*(f"{out_dir}/posts/run={run}" for run in sorted(runs)))
