@@ -116,9 +116,9 @@ def burst_topics(spark: SparkSession, root: str, n: int = 5, min_count: int = 20
         .agg(F.collect_list(F.col("count").cast("double")).alias("past"))
     )
     cand = daily.where(F.col("count") >= min_count).join(hist, ["day", "topic"], "left")
-    # Days without the topic count as zero; squares of deviations stay exact for large counts.
+    # Days without the topic count as zero. Sorted, so that equal histories give equal sums and ties stay ties.
     week = F.coalesce("past", F.array().cast("array<double>"))
-    cand = cand.withColumn("week", F.concat(week, F.array_repeat(F.lit(0.0), 7 - F.size(week))))
+    cand = cand.withColumn("week", F.array_sort(F.concat(week, F.array_repeat(F.lit(0.0), 7 - F.size(week)))))
     cand = cand.withColumn("mean", F.aggregate("week", F.lit(0.0), lambda a, x: a + x) / 7.0)
     square = F.aggregate(F.transform("week", lambda x: F.pow(x - F.col("mean"), 2)), F.lit(0.0), lambda a, x: a + x)
     z = cand.withColumn("z", (F.col("count") - F.col("mean")) / (F.sqrt(square / 7.0) + 1.0))
