@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from topicflow.plans import daily, feeds, similarity
+from topicflow.plans import daily, feeds, report, similarity
 from topicflow.sources import feeds as fd
 from topicflow.sources.tables import read_table
 from topicflow.streaming import feeds as sf
@@ -66,3 +66,22 @@ def test_near_duplicates_reach_most_similar_pairs(spark, sf001):
             if other != post and len(topics & sets[other]) >= 0.8 * len(topics | sets[other]):
                 similar |= {post, other}
     assert len(similar & linked) >= 0.95 * len(similar)
+
+
+def test_report_from_text_files(spark, tmp_path):
+    # made-up posts, one JSON record per line
+    flat = '{"coordinates":null,"created_at":"Mon Mar 02 10:00:00 +0000 2026","id":"1","text":"tulips bloom"}'
+    other_order = '{"created_at":"Mon Mar 02 11:00:00 +0000 2026","coordinates":null,"id":"2","text":"tulips"}'
+    envelope = '{"interaction":{"type":"twitter"},"twitter":{"created_at":"Tue, 03 Mar 2026 10:00:00 +0000","id":"3","text":"canals"}}'
+    (tmp_path / "flat.jsonl").write_text(f"{flat}\n{other_order}\nnot a record\n")
+    (tmp_path / "envelope.jsonl").write_text(envelope + "\n")
+
+    def topics(**options):
+        got = report.trending_report_from_feeds(
+            spark, str(tmp_path / "flat.jsonl"), str(tmp_path / "envelope.jsonl"), str(tmp_path / "report"), fmt="text", **options
+        )
+        return [(r.start, [(t.topic, t["count"]) for t in r.topics]) for r in got.collect()]
+
+    newest = ("2026-03-03 00:00:00", [("canals", 1)])
+    assert topics() == [newest, ("2026-03-02 00:00:00", [("bloom", 1), ("tulips", 1)])]
+    assert topics(flat_prefix=None) == [newest, ("2026-03-02 00:00:00", [("tulips", 2), ("bloom", 1)])]

@@ -85,11 +85,18 @@ def parse_envelope_feed(spark: SparkSession, root: str) -> DataFrame:
     return fd.parse_feed(feed_lines(spark, root)[1], fd.ENVELOPE)
 
 
-def ingest_feeds(spark: SparkSession, flat_path: str | None, envelope_path: str | None, out_dir: str) -> tuple[str, str]:
+def ingest_feeds(
+    spark: SparkSession,
+    flat_path: str | None,
+    envelope_path: str | None,
+    out_dir: str,
+    fmt: str = "parquet",
+    flat_prefix: str | None = fd.FLAT_PREFIX,
+) -> tuple[str, str]:
     """Read both feeds (either may be missing), write posts and quarantine tables under ``out_dir``."""
-    flat = fd.read_feed_lines(spark, flat_path)
-    env = fd.read_feed_lines(spark, envelope_path)
-    return fd.write_feed_tables(fd.classify_feeds(flat, env), out_dir)
+    flat = fd.read_feed_lines(spark, flat_path, fmt)
+    env = fd.read_feed_lines(spark, envelope_path, fmt)
+    return fd.write_feed_tables(fd.classify_feeds(flat, env, flat_prefix), out_dir)
 
 
 def clean_feed_posts(spark: SparkSession, root: str) -> DataFrame:
@@ -122,11 +129,11 @@ def quarantine_rejected_lines(spark: SparkSession, root: str) -> DataFrame:
 
 
 def scan_optional_feed(
-    spark: SparkSession, root: str, flat_path: str | None = None, envelope_path: str | None = None
+    spark: SparkSession, root: str, flat_path: str | None = None, envelope_path: str | None = None, fmt: str = "parquet"
 ) -> DataFrame:
     """Posts from whichever feed locations exist; missing ones read as empty feeds."""
-    flat = fd.read_feed_lines(spark, flat_path or table_path(root, "flat_lines"))
-    env = fd.read_feed_lines(spark, envelope_path or table_path(root, "envelope_lines"))
+    flat = fd.read_feed_lines(spark, flat_path or table_path(root, "flat_lines"), fmt)
+    env = fd.read_feed_lines(spark, envelope_path or table_path(root, "envelope_lines"), fmt)
     return fd.clean_posts(flat, env)
 
 

@@ -65,10 +65,16 @@ def trending_report_from_feeds(
     out_path: str,
     n: int = 5,
     duration: str = "1 day",
+    fmt: str = "parquet",
+    flat_prefix: str | None = fd.FLAT_PREFIX,
 ) -> DataFrame:
-    """Raw feeds (either may be missing) to a JSON-lines report at ``out_path``, read back."""
+    """Raw feeds (either may be missing) to a JSON-lines report at ``out_path``, read back.
+
+    ``fmt`` is ``text`` for files with one JSON record per line. Flat records must start with
+    ``flat_prefix``; None admits records whose keys come in another order.
+    """
     check_n(n)
-    posts = fd.clean_posts(fd.read_feed_lines(spark, flat_path), fd.read_feed_lines(spark, envelope_path))
+    posts = fd.clean_posts(fd.read_feed_lines(spark, flat_path, fmt), fd.read_feed_lines(spark, envelope_path, fmt), flat_prefix)
     write_report(build_report(posts, n, duration), out_path)
     return read_report(spark, out_path)
 

@@ -1,7 +1,7 @@
 """Raw JSON-lines feeds: screening, parsing, rejection reasons and the posts table.
 
 Two feed shapes are supported. The *flat* feed carries a post's fields at the top level and
-is admitted only when a line starts with ``{"coordinates":``. The *envelope* feed nests the
+is admitted only when a line starts with ``{"coordinates":``, unless that test is turned off. The *envelope* feed nests the
 post under ``twitter`` and is admitted when the line contains ``"type":"twitter"`` and no
 ``"retweet":{`` marker. Both tests are raw byte-substring tests, applied before any JSON
 parsing so rejected lines are never parsed.
@@ -15,7 +15,7 @@ posts and quarantine come from the same single parse.
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -47,17 +47,18 @@ class FeedSpec:
     parse_schema: str
     record_field: str | None
     time_layout: str
+    prefix: str | None = None
 
     def screen(self, value: Column) -> Column:
         """Rejection reason decided on the raw line, or null when the line is admitted."""
         if self.name == "flat":
-            return F.when(~value.startswith(FLAT_PREFIX), F.lit(PREFIX))
+            return F.when(~value.startswith(self.prefix or ""), F.lit(PREFIX))
         return F.when(~value.contains(TWITTER_TYPE), F.lit(NOT_TWITTER)).when(
             value.contains(REPOST_MARK), F.lit(REPOST)
         )
 
 
-FLAT = FeedSpec("flat", _POST_FIELDS, None, FLAT_TIME_FORMAT)
+FLAT = FeedSpec("flat", _POST_FIELDS, None, FLAT_TIME_FORMAT, FLAT_PREFIX)
 ENVELOPE = FeedSpec(
     "envelope",
     "twitter STRUCT<created_at: STRING, text: STRING, id: STRING, user: STRUCT<id: STRING, screen_name: STRING>>",
@@ -142,9 +143,13 @@ def classify_feed_lines(lines: DataFrame, spec: FeedSpec) -> DataFrame:
     )
 
 
-def classify_feeds(flat_lines: DataFrame, envelope_lines: DataFrame) -> DataFrame:
-    """Both feeds classified and concatenated (duplicates kept)."""
-    return classify_feed_lines(flat_lines, FLAT).unionByName(classify_feed_lines(envelope_lines, ENVELOPE))
+def classify_feeds(flat_lines: DataFrame, envelope_lines: DataFrame, flat_prefix: str | None = FLAT_PREFIX) -> DataFrame:
+    """Both feeds classified and concatenated (duplicates kept).
+
+    Flat lines must start with ``flat_prefix``; with None, every line is parsed.
+    """
+    flat = classify_feed_lines(flat_lines, replace(FLAT, prefix=flat_prefix))
+    return flat.unionByName(classify_feed_lines(envelope_lines, ENVELOPE))
 
 
 def posts_of(classified: DataFrame) -> DataFrame:
@@ -165,9 +170,9 @@ def parse_feed(lines: DataFrame, spec: FeedSpec) -> DataFrame:
     )
 
 
-def clean_posts(flat_lines: DataFrame, envelope_lines: DataFrame) -> DataFrame:
+def clean_posts(flat_lines: DataFrame, envelope_lines: DataFrame, flat_prefix: str | None = FLAT_PREFIX) -> DataFrame:
     """One posts table from both raw feeds: feed, file_name, line_no, post_id, created_at, text."""
-    return posts_of(classify_feeds(flat_lines, envelope_lines))
+    return posts_of(classify_feeds(flat_lines, envelope_lines, flat_prefix))
 
 
 def write_feed_tables(classified: DataFrame, out_dir: str) -> tuple[str, str]:

@@ -42,13 +42,16 @@ def _write_outputs(classified: DataFrame, out_dir: str, part: str) -> None:
 # ---------------------------------------------------------------- Structured Streaming
 
 
-def start_feed_stream(spark: SparkSession, landing_dir: str, manifest: DataFrame, out_dir: str, files_per_batch: int = 1):
+def start_feed_stream(spark: SparkSession, landing_dir: str, manifest: DataFrame, out_dir: str, files_per_batch: int | None = None):
     """Stream landed feed files into posts and quarantine folders, one folder per batch.
 
     The checkpoint records which files each batch took; a restarted query resumes after
     the last committed batch and a replayed batch overwrites its own folder.
     """
-    lines = spark.readStream.schema(LANDED_LINE_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(landing_dir)
+    stream = spark.readStream.schema(LANDED_LINE_SCHEMA)
+    if files_per_batch is not None:
+        stream = stream.option("maxFilesPerTrigger", files_per_batch)
+    lines = stream.parquet(landing_dir)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         _write_outputs(classify_landed(batch, manifest), out_dir, f"batch_id={batch_id}")

@@ -23,13 +23,12 @@ COUNT_SCHEMA = "window_start TIMESTAMP, window_end TIMESTAMP, topic STRING, coun
 SKEW_MARGIN = "1 day"
 
 
-def archive_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 1) -> DataFrame:
-    """Archive rows as a stream, one or more landed files per micro-batch, oldest first."""
-    return (
-        spark.readStream.schema(ARCHIVE_STREAM_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(landing_dir)
-    )
+def archive_stream(spark: SparkSession, landing_dir: str, files_per_batch: int | None = None) -> DataFrame:
+    """Archive rows as a stream; each micro-batch takes all new files, or at most so many."""
+    stream = spark.readStream.schema(ARCHIVE_STREAM_SCHEMA)
+    if files_per_batch is not None:
+        stream = stream.option("maxFilesPerTrigger", files_per_batch)
+    return stream.parquet(landing_dir)
 
 
 def counted_occurrences(stream: DataFrame, duration: str, lateness: str) -> DataFrame:
@@ -126,13 +125,34 @@ def read_trends(spark: SparkSession, results: str) -> DataFrame:
     return read_batches(spark, results, RESULT_SCHEMA).drop("batch_id")
 
 
+def open_trends(
+    spark: SparkSession, landing_dir: str, results: str, n: int = 5, duration: str = "1 hour", lateness: str = "6 hours"
+) -> DataFrame:
+    """Ranked topics, as they stand, of the windows that the stream has not closed yet.
+
+    Windows close in order of time, so these are the ones after the last closed window, and only
+    rows from then on are read. They are not appended to ``results``: the stream does that when
+    it closes them.
+    """
+    check_n(n)
+    last = read_trends(spark, results).agg(F.max(F.unix_micros("window_end"))).first()[0]
+    rows = spark.read.schema(ARCHIVE_STREAM_SCHEMA).parquet(landing_dir)
+    if last is not None:
+        rows = rows.where(F.col("created_at") >= F.timestamp_micros(F.lit(last)))
+    bounds = ["window_start", "window_end"]
+    return nest_ranked(top_n(windowed_counts(rows, duration, lateness), bounds, [F.desc("count"), F.asc("topic")], n), bounds, ["topic", "count"])
+
+
 def streaming_trending_topics(
     spark: SparkSession, landing_dir: str, out_dir: str, n: int = 5, duration: str = "1 hour", lateness: str = "6 hours"
 ) -> DataFrame:
     """Top topics per hour from the archive stream, counting rows up to six hours late.
 
-    Runs until the landed files are drained and returns the windows closed so far; a window
-    closes once rows more than the lateness plus a clock-skew margin past its end have arrived.
+    Runs until the landed files are drained and returns one row per window: those closed so far
+    and, as they stand, those still open. A window closes once rows more than the lateness plus a
+    clock-skew margin past its end have arrived.
     """
     start_trends(archive_stream(spark, landing_dir), f"{out_dir}/trends", f"{out_dir}/checkpoint", n, duration, lateness).awaitTermination()
-    return read_trends(spark, f"{out_dir}/trends")
+    closed = read_trends(spark, f"{out_dir}/trends")
+    still_open = open_trends(spark, landing_dir, f"{out_dir}/trends", n, duration, lateness)
+    return closed.unionByName(still_open.select(*closed.columns))
