@@ -30,6 +30,8 @@ CONTROL = [START, END, "<|endoftext|>", "<|user|>", "<|assistant|>", "<|system|>
 _HELD = re.compile("|".join(rf"{re.escape(c[0])}\\*{re.escape(c[1:])}" for c in CONTROL))
 _ESCAPED = re.compile("|".join(rf"{re.escape(c[0])}\\+{re.escape(c[1:])}" for c in CONTROL))
 _TURN = re.compile(rf"{re.escape(START)}(?P<role>(?:(?!{re.escape(END)}|{re.escape(START)})[^\n])*)\n(?P<text>(?:(?!{re.escape(END)}|{re.escape(START)}).)*+){re.escape(END)}\n", re.S)
+#: Conversations whose digests are returned together.
+ROWS_AT_ONCE = 1000
 
 
 def escape(text: str) -> str:
@@ -89,6 +91,7 @@ def read_back(formatted: DataFrame) -> DataFrame:
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in zip(*(batch.column(c).to_pylist() for c in names), strict=True))
+        found: list[tuple] = []
         for conv, group in groupby(rows, key=lambda row: row[0]):
             turns, loss, n, learnt, size = hashlib.sha256(), hashlib.sha256(), 0, 0, 0
             for _, written, start, length in group:
@@ -97,8 +100,16 @@ def read_back(formatted: DataFrame) -> DataFrame:
                 own = unescape(written[start : start + length])
                 loss.update(own.encode())
                 n, learnt, size = n + 1, learnt + len(own), size + len(written)
-            values = conv, n, turns.hexdigest(), learnt, loss.hexdigest(), size
-            yield pa.record_batch([pa.array([v]) if k else pa.array([v], kind) for k, v in enumerate(values)], ["conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"])
+            found.append((conv, n, turns.hexdigest(), learnt, loss.hexdigest(), size))
+            if len(found) == ROWS_AT_ONCE:
+                yield digests(found)
+                found = []
+        if found:
+            yield digests(found)
+
+    def digests(found: list[tuple]) -> pa.RecordBatch:
+        columns = [pa.array(c, None if k else kind) for k, c in enumerate(zip(*found, strict=True))]
+        return pa.record_batch(columns, ["conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"])
 
     names = ["conv_id", "formatted", "loss_start", "loss_length"]
     kind = formatted.select("conv_id").schema
