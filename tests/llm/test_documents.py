@@ -85,7 +85,8 @@ def test_large_buckets_are_sorted_in_parts(docs, monkeypatch):
     assert covered == {(d, k) for d in (2, 3) for k in range(400)}
 
 
-def test_similar_documents(docs, plain, empty):
+def components(plain: dict[int, str | None]) -> dict[int, tuple[int, int]]:
+    """Set size and smallest linked id of each document, from all pairs."""
     sets = {}
     for i, text in plain.items():
         own = words(re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
@@ -102,11 +103,34 @@ def test_similar_documents(docs, plain, empty):
             if i < j and sets[i] and 100 * len(sets[i] & sets[j]) >= 75 * len(sets[i] | sets[j]):
                 a, b = find(i), find(j)
                 top[max(a, b)] = min(a, b)
-    got = {r.doc_id: (r.n_shingles, r.component_id) for r in similar_documents.similar_components(docs).collect()}
-    assert got == {i: (len(s), find(i)) for i, s in sets.items()}
+    return {i: (len(s), find(i)) for i, s in sets.items()}
+
+
+def found_components(docs) -> dict[int, tuple[int, int]]:
+    return {r.doc_id: (r.n_shingles, r.component_id) for r in similar_documents.similar_components(docs).collect()}
+
+
+def test_similar_documents(docs, plain, empty):
+    assert found_components(docs) == components(plain)
     assert similar_documents.similar_components(empty).count() == 0
 
 
+def test_edited_copies_of_one_text(spark, monkeypatch):
+    """Made-up copies with few to many edits; some link only with other edited copies."""
+    monkeypatch.setattr(similar_documents, "BLOCK_SHINGLES", 5000)
+    rng = random.Random(8)
+    base = [f"w{rng.randrange(5000)}" for _ in range(150)]
+    made = {}
+    for i in range(240):
+        near = made[rng.randrange(i)].split() if i > 100 and i % 3 else base.copy()
+        for _ in range(rng.randint(0, 7)):
+            near[rng.randrange(len(near))] = f"w{rng.randrange(5000)}"
+        made[i] = " ".join(near)
+    expected = components(made)
+    assert 1 < len({c for _, c in expected.values()}) < 200
+    assert found_components(spark.createDataFrame(list(made.items()), "doc_id BIGINT, text STRING").repartition(4)) == expected
+
+
 def test_boilerplate(spark, empty):
     rows = [(i, f"menu\nown line {i}\n\n{'rare' if i < 5 else 'x'}{i % 40}", "en", "big" if i < 400 else None, "", "") for i in range(420)]
     rows += [(900, None, "en", "big", "", ""), (901, "menu", "en", "small", "", "")]
