@@ -14,6 +14,10 @@ from pyspark.sql import functions as F
 from topicflow.workspace import checkpoint_root
 
 
+#: Parts that the nodes of one label are dealt into when labels are looked up.
+LABEL_PARTS = 16
+
+
 def _ckpt(spark: SparkSession, df: DataFrame) -> DataFrame:
     checkpoint_root(spark)
     return df.checkpoint(eager=True)
@@ -33,9 +37,13 @@ def connected_components(spark: SparkSession, nodes: DataFrame, edges: DataFrame
     for _ in range(max_rounds):
         from_nbrs = und.join(labels.withColumnRenamed("id", "src"), "src").select(F.col("dst").alias("id"), "label")
         hop = labels.unionByName(from_nbrs).groupBy("id").agg(F.min("label").alias("label"))
-        jump = hop.join(
-            hop.select(F.col("id").alias("label"), F.col("label").alias("l2")), "label", "left"
-        ).select("id", F.least("label", F.coalesce("l2", "label")).alias("label"))
+        # Nearly all nodes of a giant component have one label. So the join is on a table of the
+        # labels in use that have moved on, repeated for each of a few parts of the nodes.
+        moved = hop.where("id != label").select(F.col("id").alias("label"), F.col("label").alias("l2"))
+        moved = moved.join(hop.select("label").distinct(), "label", "left_semi")
+        moved = moved.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(LABEL_PARTS - 1))))
+        parted = hop.withColumn("part", F.pmod(F.hash("id"), F.lit(LABEL_PARTS)))
+        jump = parted.join(moved, ["label", "part"], "left").select("id", F.least("label", "l2").alias("label"))
         new = _ckpt(spark, jump)
         changed = new.join(labels.withColumnRenamed("label", "old"), "id").where(F.col("label") != F.col("old")).limit(1).count()
         labels = new
