@@ -65,7 +65,7 @@ def odd() -> str:
     return path
 
 
-TABLES = ("post_log", "accounts", "feed_files", "flat_lines", "envelope_lines")
+TABLES = ("post_log", "accounts", "feed_files", "flat_lines", "envelope_lines", "group_members")
 
 
 def duck(root: str):

@@ -1,9 +1,12 @@
 """Archive maintenance jobs: expected-result SQL, idempotence and partial rebuilds."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.conftest import assert_same_rows, rows_of_spark
+from topicflow.functions.time import utc_date
 from topicflow.plans import archive as AR
+from topicflow.plans.daily import daily_counts
 from topicflow.sources.tables import read_table
 from topicflow.workspace import fresh_folder
 
@@ -56,6 +59,29 @@ def test_rebuilding_some_days_equals_full_build(spark, sf0001):
     assert before == after
 
 
+def test_a_rebuilt_day_without_topics_disappears(spark, sf0001):
+    posts = read_table(spark, sf0001, "post_log")
+    path = AR.build_daily_topic_counts(posts, fresh_folder(spark, "dtc-empty"))
+    before = daily_counts(spark, sf0001, path).collect()
+    day = min(r.day for r in before)
+    AR.build_daily_topic_counts(posts.where(utc_date("created_at") != F.lit(day)), path, [day])
+    after = daily_counts(spark, sf0001, path).collect()
+    assert sorted(after) == sorted(r for r in before if r.day != day)
+
+
+def test_merging_into_an_earlier_result_again_changes_nothing(spark, root):
+    def rows(df):
+        return sorted(rows_of_spark(df), key=repr)
+
+    for job in (AR.latest_account_profiles, AR.account_profile_history):
+        once = job(spark, root)
+        path = AR.write_table(once, fresh_folder(spark, "earlier"))
+        assert rows(job(spark, root, path)) == rows(once), job.__name__
+    merged = AR.merge_feed_posts(spark, root)
+    again = AR.merge_feed_posts(spark, root, merged)
+    assert rows(spark.read.parquet(again)) == rows(spark.read.parquet(merged))
+
+
 def test_upsert_feed_posts_into_archive(spark, root):
     assert_same_rows(AR.upsert_feed_posts_into_archive(spark, root), root, AR.ARCHIVE_UPSERT_SQL)
 

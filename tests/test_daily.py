@@ -20,6 +20,7 @@ CASES = [
     (D.topic_author_concentration, D.DAILY_AUTHOR_CONCENTRATION_SQL),
     (D.follower_weighted_trends, D.DAILY_FOLLOWER_WEIGHTED_TOP5_SQL),
     (D.trends_by_time_zone, D.DAILY_TIME_ZONE_TOP3_SQL),
+    (D.trends_by_user_group, D.DAILY_USER_GROUP_TOP5_SQL),
     (D.trends_by_language, D.DAILY_LANGUAGE_TOP3_SQL),
     (D.trends_by_country, D.DAILY_COUNTRY_TOP3_SQL),
     (D.hashtag_trends, D.DAILY_HASHTAG_TOP5_SQL),

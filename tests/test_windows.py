@@ -35,6 +35,10 @@ def test_sliding_window_trends(spark, root):
     assert_same_rows(W.sliding_window_trends(spark, root), root, W.SLIDING_DAY_TOP5_SQL)
 
 
+def test_topic_window_changes(spark, root):
+    assert_same_rows(W.topic_window_changes(spark, root), root, W.HOURLY_TOP10_CHANGES_SQL)
+
+
 def test_window_vocabulary_size(spark, root):
     assert_same_rows(W.window_vocabulary_size(spark, root), root, W.HOURLY_VOCABULARY_SQL)
 

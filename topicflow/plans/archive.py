@@ -90,15 +90,25 @@ def dedupe_post_log(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
-def latest_account_profiles(spark: SparkSession, root: str) -> DataFrame:
-    """Current profile per account, merged into a keyed table and read back."""
-    out = merge_latest(spark, None, read_table(spark, root, "accounts"), "user_id", "updated_at", fresh_folder(spark, "profiles"))
+def latest_account_profiles(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    """Current profile per account, merged into a keyed table and read back.
+
+    ``table`` is the path of an earlier result. It stays as it is; the merged one is new.
+    """
+    out = merge_latest(spark, table, read_table(spark, root, "accounts"), "user_id", "updated_at", fresh_folder(spark, "profiles"))
     return spark.read.parquet(out)
 
 
-def account_profile_history(spark: SparkSession, root: str) -> DataFrame:
-    """Profile versions as validity intervals, written as a history table and read back."""
-    out = write_table(profile_history(read_table(spark, root, "accounts")), fresh_folder(spark, "profile-history"))
+def account_profile_history(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    """Profile versions as validity intervals, written as a history table and read back.
+
+    ``table`` is the path of an earlier result, whose versions are kept in the new one.
+    """
+    columns = ["user_id", "updated_at", "screen_name", "location", "followers_count"]
+    versions = read_table(spark, root, "accounts", columns)
+    if table:
+        versions = versions.unionByName(spark.read.parquet(table).withColumnRenamed("valid_from", "updated_at").select(*columns))
+    out = write_table(profile_history(versions), fresh_folder(spark, "profile-history"))
     return spark.read.parquet(out)
 
 
@@ -106,16 +116,23 @@ def build_daily_topic_counts(posts: DataFrame, path: str, days: Sequence | None
     """Write (day, topic, count) partitioned by day; with ``days`` only those partitions are replaced.
 
     Dynamic partition overwrite replaces exactly the day partitions present in the rebuilt
-    rows, so every other day's files stay untouched. A chosen day that has lost all of its
-    topics keeps its previous partition; a full build clears it.
+    rows, so every other day's files stay untouched. A chosen day without topics gets one row
+    with a null topic, which replaces what was there and which readers skip.
     """
     # Rebalancing on day lets adaptive execution write few, evenly sized files per day
     # (splitting a heavy day, merging light ones) instead of one file per task and day.
-    counts = daily_topic_counts(extract_topics(posts.select("created_at", "text"))).hint("rebalance", "day")
     if days is None:
-        return write_table(counts, path, ["day"])
-    fresh = counts.where(F.col("day").isin([F.lit(d).cast("date") for d in days]))
-    fresh.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(path)
+        counts = daily_topic_counts(extract_topics(posts.select("created_at", "text")))
+        return write_table(counts.hint("rebalance", "day"), path, ["day"])
+    if not days:
+        return path
+    first, last = (F.lit(f"{day} 00:00:00+00:00").cast("timestamp") for day in (min(map(str, days)), max(map(str, days))))
+    # The range reaches the scan, so that other days' texts are not read.
+    posts = posts.where((F.col("created_at") >= first) & (F.col("created_at") < last + F.expr("interval 24 hours")))
+    chosen = posts.sparkSession.createDataFrame([(str(day),) for day in days], "day string").select(F.col("day").cast("date")).distinct()
+    counts = daily_topic_counts(extract_topics(posts.select("created_at", "text")))
+    fresh = chosen.join(counts, "day", "left").select("day", "topic", F.coalesce("count", F.lit(0)).cast("long").alias("count"))
+    fresh.hint("rebalance", "day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(path)
     return path
 
 
@@ -125,35 +142,47 @@ def materialize_daily_topic_counts(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(path).select("day", "topic", "count")
 
 
-def upsert_candidates(spark: SparkSession, root: str) -> DataFrame:
-    """Archive rows and feed posts as versions of posts, with their tie-break keys."""
-    archive = read_table(spark, root, "post_log", ["post_id", "created_at", "text", "user_id", "ingested_at"]).select(
+def archive_versions(spark: SparkSession, root: str) -> DataFrame:
+    """Archive rows as versions of posts, with their tie-break keys."""
+    return read_table(spark, root, "post_log", ["post_id", "created_at", "text", "user_id", "ingested_at"]).select(
         "post_id", "created_at", "text", "user_id", F.col("ingested_at").alias("version_at"),
         F.lit("archive").alias("origin"), F.lit(1).alias("is_archive"),
         F.lit(None).cast("string").alias("file_name"), F.lit(None).cast("bigint").alias("line_no"),
     )
+
+
+def feed_versions(spark: SparkSession, root: str) -> DataFrame:
+    """Feed posts as versions of posts, with their tie-break keys."""
     flat = fd.read_feed_lines(spark, table_path(root, "flat_lines"))
     env = fd.read_feed_lines(spark, table_path(root, "envelope_lines"))
     posts = fd.classify_feeds(flat, env).where(F.col("reason").isNull() & F.col("post_id").isNotNull())
     files = read_table(spark, root, "feed_files", ["file_name", "landed_at"])
-    feed = posts.join(files, "file_name").select(
+    return posts.join(files, "file_name").select(
         "post_id", "created_at", "text", "user_id", F.col("landed_at").alias("version_at"),
         F.col("feed").alias("origin"), F.lit(0).alias("is_archive"), "file_name", "line_no",
     )
-    return archive.unionByName(feed)
 
 
 def upsert_posts(candidates: DataFrame) -> DataFrame:
     """Latest version per post_id; ties go to the archive, then later file, then later line."""
     order = F.struct("version_at", "is_archive", "file_name", "line_no")
-    best = F.max_by(F.struct("created_at", "text", "user_id", "version_at", "origin"), order)
+    best = F.max_by(F.struct("created_at", "text", "user_id", "version_at", "origin", "is_archive", "file_name", "line_no"), order)
     return candidates.groupBy("post_id").agg(best.alias("b")).select("post_id", "b.*")
 
 
+def merge_feed_posts(spark: SparkSession, root: str, table: str | None = None) -> str:
+    """Merge feed posts by post_id into the merged table at ``table``, or into the archive.
+
+    Returns the path of the new table. It keeps the tie-break keys, so that merging in steps
+    gives the same as merging at once, and merging the same feeds again changes nothing.
+    """
+    base = spark.read.parquet(table) if table else archive_versions(spark, root)
+    return write_table(upsert_posts(base.unionByName(feed_versions(spark, root))), fresh_folder(spark, "archive-merged"))
+
+
 def upsert_feed_posts_into_archive(spark: SparkSession, root: str) -> DataFrame:
     """Merge feed posts into the archive by post_id, written as a table and read back."""
-    out = write_table(upsert_posts(upsert_candidates(spark, root)), fresh_folder(spark, "archive-merged"))
-    return spark.read.parquet(out)
+    return spark.read.parquet(merge_feed_posts(spark, root)).select("post_id", "created_at", "text", "user_id", "version_at", "origin")
 
 
 # ---------------------------------------------------------------- expected results as DuckDB SQL

@@ -35,7 +35,7 @@ def daily_counts(spark: SparkSession, root: str, counts_table: str | None = None
     materialized once so the texts are tokenized once.
     """
     if counts_table:
-        return spark.read.parquet(counts_table).select("day", "topic", "count")
+        return spark.read.parquet(counts_table).select("day", "topic", "count").where(F.col("topic").isNotNull())
     counts = daily_topic_counts(dated_topics(spark, root))
     return materialize(counts) if reused else counts
 
@@ -282,6 +282,13 @@ def trends_by_time_zone(spark: SparkSession, root: str, n: int = 3) -> DataFrame
     return _rank_daily(counts, n, "count", group=("day", "time_zone")).select("day", "time_zone", "rank", "topic", "count")
 
 
+def trends_by_user_group(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
+    """Top topics per day within each user group; a user counts in full in each of their groups."""
+    members = read_table(spark, root, "group_members", ["group_id", "user_id"]).distinct()
+    counts = _user_topic_day(spark, root).join(members, "user_id").groupBy("day", "group_id", "topic").agg(F.sum("c").alias("count"))
+    return _rank_daily(counts, n, "count", group=("day", "group_id")).select("day", "group_id", "rank", "topic", "count")
+
+
 def _norm_lang():
     return F.lower(F.trim("lang"))
 
@@ -531,6 +538,10 @@ DAILY_TIME_ZONE_TOP3_SQL = _ranked(
     f"SELECT o.day, a.time_zone, o.topic, count(*) AS count FROM ({_OCC}) o LEFT JOIN ({_LATEST_ACCOUNT}) a USING (user_id) GROUP BY ALL",
     "count DESC, topic", 3, "day, time_zone, rank, topic, count", part="day, time_zone",
 )
+DAILY_USER_GROUP_TOP5_SQL = _ranked(
+    f"SELECT o.day, g.group_id, o.topic, count(*) AS count FROM ({_OCC}) o JOIN (SELECT DISTINCT group_id, user_id FROM group_members) g USING (user_id) GROUP BY ALL",
+    "count DESC, topic", 5, "day, group_id, rank, topic, count", part="day, group_id",
+)
 DAILY_LANGUAGE_TOP3_SQL = _ranked(
     f"SELECT day, lower(trim(lang, ' ')) AS lang, topic, count(*) AS count FROM ({_OCC}) GROUP BY ALL",
     "count DESC, topic", 3, "day, lang, rank, topic, count", part="day, lang",

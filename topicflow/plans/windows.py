@@ -113,6 +113,21 @@ def sliding_window_trends(spark: SparkSession, root: str, n: int = 5) -> DataFra
     return ranked_window_topics(archive_topics(spark, root), n, "24 hours", slide="6 hours")
 
 
+def topic_window_changes(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
+    """Topics that enter or leave the top ten of an hour, compared with the hour before.
+
+    Each ranked row counts for its own hour and as the previous rank of the next one, so one
+    small aggregate finds the changes, also around hours without topics.
+    """
+    top = ranked_window_topics(archive_topics(spark, root), n, "1 hour")
+    hour, none = F.expr("interval 1 hour"), F.lit(None).cast("int")
+    here = top.select(*_WINDOW, "topic", "rank", none.alias("previous_rank"))
+    later = top.select(*((F.col(c) + hour).alias(c) for c in _WINDOW), "topic", none.alias("rank"), F.col("rank").alias("previous_rank"))
+    both = here.unionByName(later).groupBy(*_WINDOW, "topic").agg(F.max("rank").alias("rank"), F.max("previous_rank").alias("previous_rank"))
+    change = F.when(F.col("previous_rank").isNull(), "entered").when(F.col("rank").isNull(), "left")
+    return both.select(*_WINDOW, "topic", change.alias("change"), "rank", "previous_rank").where("change is not null")
+
+
 def window_vocabulary_size(spark: SparkSession, root: str, duration: str = "1 hour") -> DataFrame:
     """Exact distinct topics and all occurrences per one-hour window."""
     counts = count_topics(archive_topics(spark, root), duration)
@@ -178,6 +193,12 @@ SLIDING_DAY_TOP5_SQL = (
     f"SELECT {_bucket('6 hours')} - INTERVAL (6 * k) HOUR AS window_start, topic FROM ({_TOPICS}), range(4) r(k) "
     "WHERE created_at IS NOT NULL) GROUP BY ALL)) WHERE rank <= 5"
 )
+HOURLY_TOP10_CHANGES_SQL = (
+    f"WITH t AS ({_ranked_sql('1 hour', 10)}) "
+    "SELECT COALESCE(a.window_start, b.window_end) AS window_start, COALESCE(a.window_end, b.window_end + INTERVAL '1 hour') AS window_end, "
+    "COALESCE(a.topic, b.topic) AS topic, CASE WHEN b.topic IS NULL THEN 'entered' ELSE 'left' END AS change, a.rank, b.rank AS previous_rank "
+    "FROM t a FULL JOIN t b ON a.window_start = b.window_end AND a.topic = b.topic WHERE a.topic IS NULL OR b.topic IS NULL"
+)
 HOURLY_VOCABULARY_SQL = (
     "SELECT window_start, window_end, count(*) AS topics, sum(count)::BIGINT AS occurrences "
     f"FROM ({_window_counts_sql('1 hour')}) GROUP BY ALL"
