@@ -115,6 +115,13 @@ def test_similar_documents(docs, plain, empty):
     assert similar_documents.similar_components(empty).count() == 0
 
 
+def test_many_short_documents_in_one_partition(spark):
+    # made-up texts; each has one copy
+    rows = [(i, f"short text number {i % 2500} of this list") for i in range(5000)]
+    docs = spark.createDataFrame(rows, "doc_id BIGINT, text STRING").coalesce(1)
+    assert found_components(docs) == {i: (3, i % 2500) for i in range(5000)}
+
+
 def test_edited_copies_of_one_text(spark, monkeypatch):
     """Made-up copies with few to many edits; some link only with other edited copies."""
     monkeypatch.setattr(similar_documents, "BLOCK_SHINGLES", 5000)
