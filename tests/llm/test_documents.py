@@ -229,12 +229,24 @@ def test_disguised_words_are_restored(spark, empty):
     rows = [(i, " ".join(rng.choices(some, k=12)) + (" grobnit" if i % 5 == 0 else ""), "en", "", "", "") for i in range(400)]
     docs = spark.createDataFrame(rows, SCHEMA)
     model = toxicity.learn_toxicity(docs, docs.select("doc_id", (F.col("doc_id") % 5 == 0).cast("int").alias("toxic")))
-    new = ["you gr0bn1t", "a GROBNIIIT!", "g r o b n i t", "g.r.o.b.n.i.t", "garden market", None, "", "h0use"]
+    new = ["you gr0bn1t", "a GROBNIIIT!", "g r o b n i t", "g.r.o.b.n.i.t", "you are a g r o b n i t", "garden market", None, "", "h0use"]
     scores = toxicity.score_toxicity(spark.createDataFrame(list(enumerate(new)), "doc_id BIGINT, text STRING"), model)
-    assert [r.score >= 0.7 for r in scores.orderBy("doc_id").collect()] == [True] * 4 + [False] * 4
+    assert [r.score >= 0.7 for r in scores.orderBy("doc_id").collect()] == [True] * 5 + [False] * 4
     assert toxicity.score_toxicity(empty, model).count() == 0
 
 
+def test_each_word_of_a_joined_run_is_scored():
+    # made-up counts and made-up insults
+    plain = ["you", "are", "a", "grobnit", "house", "plass"]
+    grams = Counter(f"  {w} "[k : k + 3] for w in plain for k in range(len(w) + 1))
+    decoder = toxicity.Decoder(grams)
+    decoder.know(dict.fromkeys(plain, 5))
+    model = toxicity.ToxicityModel(decoder, {"grobnit": 0.9, "plass": 0.9}, 0.01)
+    joined = ["a g r o b n i t", "you.are.a.grobnit", "you_are-a-gr0bnit"]
+    assert {w: model.score_word(w) for w in joined} == dict.fromkeys(joined, 0.9)
+    assert {model.score_word(w) for w in ["h o u s e", "you.are.a.house", "house!", "", "!", "+-+", "5$"]} == {0.01}
+
+
 def test_conversations_are_read_back(spark):
     # made-up turns that hold the marks of templates
     marks = ["[INST]", "</s>", "\\", "\n", "<|im_end|>", "<|im_start|>", "[\\INST]", "<\\|im_end|>", " a ", "<", "|"]
