@@ -235,7 +235,7 @@ def test_disguised_words_are_restored(spark, empty):
     assert toxicity.score_toxicity(empty, model).count() == 0
 
 
-def test_each_word_of_a_joined_run_is_scored():
+def test_each_word_of_a_joined_or_stretched_run_is_scored():
     # made-up counts and made-up insults
     plain = ["you", "are", "a", "grobnit", "house", "plass"]
     grams = Counter(f"  {w} "[k : k + 3] for w in plain for k in range(len(w) + 1))
@@ -243,7 +243,8 @@ def test_each_word_of_a_joined_run_is_scored():
     decoder.know(dict.fromkeys(plain, 5))
     model = toxicity.ToxicityModel(decoder, {"grobnit": 0.9, "plass": 0.9}, 0.01)
     joined = ["a g r o b n i t", "you.are.a.grobnit", "you_are-a-gr0bnit"]
-    assert {w: model.score_word(w) for w in joined} == dict.fromkeys(joined, 0.9)
+    cut = ["gr" + "o" * 90 + "bnit", "grobni+", "pla$$", "pla$$!", "+grobnit+"]
+    assert {w: model.score_word(w) for w in joined + cut} == dict.fromkeys(joined + cut, 0.9)
     assert {model.score_word(w) for w in ["h o u s e", "you.are.a.house", "house!", "", "!", "+-+", "5$"]} == {0.01}
 
 
