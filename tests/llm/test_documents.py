@@ -271,3 +271,27 @@ def test_licences(spark, empty):
     found = licences.find_licences(spark.createDataFrame(rows, "doc_id BIGINT, text STRING")).orderBy("doc_id", "start").collect()
     assert [(r.doc_id, r.licence) for r in found] == [(1, "MIT"), (2, "Apache-2.0"), (5, "CC-BY-NC"), (5, "MIT")]
     assert licences.find_licences(empty).count() == 0
+
+
+def test_standard_notices_and_tags():
+    gpl = (
+        "This program is free software; you can redistribute it and/or modify\nit under the terms of the GNU General Public License as published by\n"
+        "the Free Software Foundation; either version 2 of the License, or\n(at your option) any later version.\n\n"
+        "This program is distributed in the hope that it will be useful,\nbut WITHOUT ANY WARRANTY; without even the implied warranty of\n"
+        "MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the\nGNU General Public License for more details."
+    )
+    mpl = "This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0. If a copy of the MPL was not distributed with this file, You can obtain one."
+    expected = {
+        gpl: ["GPL-2.0"],
+        gpl.replace("software;", "software:").replace("Foundation; either version 2", "Foundation, either version 3"): ["GPL-3.0"],
+        mpl: ["MPL-2.0"],
+        "// SPDX-License-Identifier: MIT\n#include <stdio.h>": ["MIT"],
+        "/* SPDX-License-Identifier: (GPL-2.0-or-later WITH Classpath-exception-2.0) OR CC-BY-SA-4.0 */": ["GPL-2.0", "CC-BY-SA"],
+        "This project is under the MIT license": ["MIT"],
+        "Licensed under the MIT License, see LICENSE": ["MIT"],
+        "Licensed under the Apache License,\nVersion 2.0 (the \"License\");": ["Apache-2.0"],
+        "Photos are licensed under CC BY 4.0 unless noted.": ["CC-BY"],
+        "Please send it in cc by mail.": [],
+        "Released under the Foo License.": ["unknown"],
+    }
+    assert {text: [x[0] for x in licences.stated_licences(text)] for text in expected} == expected

@@ -4,6 +4,7 @@ Method: sentence-rule recognition. A text is cut into sentences, each is normali
 known ones get an identifier. The sequence of identifiers is then matched against licence rules,
 which name the sentences that must follow each other. Longer rules come first, and a sentence
 serves one rule only. So a full licence text is found as a whole and not once per clause.
+SPDX tags are read by themselves, as they name their licences.
 
 Known sentences that no rule uses give the licence ``unknown``: the text speaks of a licence that
 isn't listed. A null or empty text states none. Each row is judged by itself.
@@ -20,27 +21,29 @@ from pyspark.sql import functions as F
 
 #: Identifiers of known sentences, each with a pattern for the whole normalised sentence.
 SENTENCES = {
-    "mit-name": r".*\b(released|licensed|available|distributed|provided|published)\b.* under (the )?(terms of the )?(mit|expat|x11) licen[cs]e( mit)?",
+    "mit-name": r".*\bunder (the |a )?(terms of the )?(mit|expat|x11) licen[cs]e\b.*",
     "mit-grant": r"permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files.*",
     "mit-notice": r"the above copyright notice and this permission notice shall be included in all copies or substantial portions of the software",
     "as-is": r".*\bthe software is provided as is without warranty of any kind.*",
-    "apache2-name": r".*\blicensed under (the )?apache licen[cs]e,? ?(version )?2( 0)?( the licen[cs]e)?",
+    "apache2-name": r".*\bunder (the |a )?(terms of the )?apache (software )?(licen[cs]e (version |v ?)?2( 0)?|(version |v ?)?2( 0)? licen[cs]e)\b.*",
     "apache2-compliance": r"you may not use this file except in compliance with the licen[cs]e",
     "apache2-copy": r"you may obtain a copy of the licen[cs]e at.*",
     "bsd-grant": r"redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met.*",
     "bsd-source": r"(1 )?redistributions of source code must retain the above copyright notice.*",
     "bsd-binary": r"(2 )?redistributions in binary form must reproduce the above copyright notice.*",
     "bsd-endorse": r"(3 )?neither the name of .* nor the names of its contributors may be used to endorse or promote products.*",
-    "bsd-name": r".*\b(released|licensed|available|distributed)\b.* under (the |a )?((2|3) clause )?bsd( (2|3) clause)?( style)? licen[cs]e",
-    "gpl-name": r".*\b(released|licensed|available|distributed)\b.* under (the )?(terms of the )?gnu general public licen[cs]e( as published by the free software foundation)?",
-    "gpl2-name": r".*\bgnu general public licen[cs]e.*\bv(ersion )?2( 0)?\b.*",
-    "gpl3-name": r".*\bgnu general public licen[cs]e.*\bv(ersion )?3( 0)?\b.*",
+    "bsd-name": r".*\bunder (the |a )?(terms of the )?(new |modified |simplified )?((2|3) clause )?bsd( (2|3) clause)?( style)? licen[cs]e\b.*",
+    "gpl-name": r".*\bunder (the |a )?(terms of the )?(gnu general public licen[cs]e|(gnu )?gpl)\b.*",
+    "gpl2-name": r".*\b(gnu general public licen[cs]e.*\bv(ersion )? ?2|under (the )?(terms of the )?(gnu )?gpl ?(v|version)? ?2)( 0)?\b.*",
+    "gpl3-name": r".*\b(gnu general public licen[cs]e.*\bv(ersion )? ?3|under (the )?(terms of the )?(gnu )?gpl ?(v|version)? ?3)( 0)?\b.*",
+    "version-2": r"(either )?version 2( 0)?( of the licen[cs]e.*| or .*| only)?",
+    "version-3": r"(either )?version 3( 0)?( of the licen[cs]e.*| or .*| only)?",
     "lgpl-name": r".*\bgnu (lesser|library) general public licen[cs]e.*",
     "agpl-name": r".*\bgnu affero general public licen[cs]e.*",
-    "mpl2-name": r".*\b(subject to the terms of|licensed under) the mozilla public licen[cs]e,? ?v(ersion )? ?2( 0)?",
+    "mpl2-name": r".*\b(subject to|under) (the )?(terms of )?(the )?mozilla public licen[cs]e v(ersion )? ?2( 0)?\b.*",
     "isc-grant": r"permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted.*",
     "cc0-name": r".*\b(cc0|creative commons zero)\b.*",
-    "cc-by-name": r".*\b(cc by|creative commons attribution)( [1-4] 0)?( international)?( licen[cs]e)?",
+    "cc-by-name": r".*\b(cc by(?= [1-4] 0| licen[cs]e|$)|creative commons attribution)(?! (sa|nc|nd|share|non|no))\b.*",
     "cc-by-sa-name": r".*\b(cc by sa|creative commons attribution share ?alike)\b.*",
     "cc-by-nc-name": r".*\b(cc by nc|creative commons attribution non ?commercial)\b(?! (sa|nd|share|no)).*",
     "cc-by-nd-name": r".*\b(cc by nd|creative commons attribution no ?derivatives)\b.*",
@@ -56,6 +59,8 @@ RULES = [
     ("BSD-3-Clause", ["bsd-grant", "bsd-source", "bsd-binary", "bsd-endorse"]),
     ("MIT", ["mit-grant", "mit-notice", "as-is"]),
     ("Apache-2.0", ["apache2-name", "apache2-compliance", "apache2-copy"]),
+    ("GPL-2.0", ["gpl-name", "version-2"]),
+    ("GPL-3.0", ["gpl-name", "version-3"]),
     ("BSD-2-Clause", ["bsd-grant", "bsd-source", "bsd-binary"]),
     ("ISC", ["isc-grant", "as-is"]),
     ("MIT", ["mit-grant", "mit-notice"]),
@@ -83,10 +88,16 @@ RULES = [
 ]
 
 #: A sentence without any of these is not a known one.
-_HINT = "licen[cs]|copyright|permission|redistribution|warrant|rights reserved|public domain|creative commons|cc[ -]by|cc0|neither the name"
-_HINTED = re.compile(_HINT, re.I)
-#: A dot within a number, as in a version, ends no sentence; nor does a single line break.
-_SENTENCE = re.compile(r"[.;:!?](?=\s|$)|\n\s*\n|\n(?=\s*(?:[A-Z0-9]|$))")
+_HINT = "licen[cs]|under (?:the )?(?:terms of the )?(?:gnu )?gpl|copyright|permission|redistribution|warrant|rights reserved|public domain|creative commons|cc[ -]by|cc0|neither the name"
+_HINTED = re.compile(f"{_HINT}|version [23]|gpl", re.I)
+#: A dot within a number or after ``v``, as in a version, ends no sentence; nor does a line break
+#: that is followed by a small letter or that parts the name of a licence from what leads to it.
+_SENTENCE = re.compile(r"(?<!\bv)[.;:!?](?=\s|$)|\n\s*\n|(?<!,)(?<!\bthe)(?<!\bof)(?<!\bunder)(?<!\bGNU)(?<!\bGeneral)(?<!\bPublic)\n(?=\s*(?:[A-Z0-9]|$))")
+_ID = r"\(*[A-Za-z0-9][\w.+-]*\)*"
+#: A tag with an expression of licence identifiers.
+_TAG = re.compile(rf"SPDX-License-Identifier:[ \t]*({_ID}(?:[ \t]+(?:AND|OR|WITH)[ \t]+{_ID})*)", re.I)
+#: What identifiers in tags add to the names of ``RULES``.
+_VERSION = re.compile(r"(?<=^GPL-\d\.0)(?:-only|-or-later|\+)$|(?<=^LGPL)-.*|(?<=^AGPL)-.*|(?<=^CC-BY)((?:-NC|-SA|-ND)*)-\d.*")
 _KNOWN = {name: re.compile(pattern) for name, pattern in SENTENCES.items()}
 
 
@@ -108,6 +119,22 @@ def known_sentences(text: str) -> list[tuple[int, int, list[str]]]:
     return found
 
 
+def tagged_licences(text: str) -> list[tuple[str, int, int]]:
+    """Licences in tags: (licence, first character, end). What follows ``WITH`` is an exception, not a licence."""
+    found = []
+    for tag in _TAG.finditer(text):
+        names = re.sub(r"\s+WITH\s+\S+", "", tag[1], flags=re.I).replace("(", " ").replace(")", " ").split()
+        names = [_VERSION.sub(lambda m: m[1] or "", name.rstrip(".")) for name in names if name.upper() not in ("AND", "OR", "NONE", "NOASSERTION")]
+        found += [(name, *tag.span()) for name in dict.fromkeys(names)]
+    return found
+
+
+def stated_licences(text: str) -> list[tuple[str, int, int]]:
+    """Licences that tags and sentences of a text state: (licence, first character, end)."""
+    rest = _TAG.sub(lambda tag: "\n" * len(tag[0]), text)
+    return sorted(tagged_licences(text) + match_rules(known_sentences(rest)), key=lambda x: x[1:])
+
+
 def match_rules(sentences: list[tuple[int, int, list[str]]]) -> list[tuple[str, int, int]]:
     """Licences of a sequence of known sentences: (licence, first character, end)."""
     free, found = [True] * len(sentences), []
@@ -124,7 +151,7 @@ def find_licences(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [(i, *x) for i, t in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True) for x in match_rules(known_sentences(t))]
+            rows = [(i, *x) for i, t in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True) for x in stated_licences(t)]
             if rows:
                 yield pa.record_batch([pa.array(c, k) for c, k in zip(zip(*rows, strict=True), kinds, strict=True)], ["doc_id", "licence", "start", "end"])
 
