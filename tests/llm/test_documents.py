@@ -148,6 +148,14 @@ def test_boilerplate(spark, empty):
     assert boilerplate.drop_boilerplate(empty).columns == empty.columns
 
 
+def test_boilerplate_of_small_sites(spark):
+    # made-up pages: a menu on all pages of two small sites, and a line on 3 of 50 pages by chance
+    rows = [(i, f"menu\nown line {i}", "en", "nine" if i < 9 else "three", "", "") for i in range(12)]
+    rows += [(i, f"own line {i}" + ("\nchance" if i < 103 else ""), "en", "fifty", "", "") for i in range(100, 150)]
+    got = {r.doc_id: r.text for r in boilerplate.drop_boilerplate(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert got == {r[0]: r[1].removeprefix("menu\n") for r in rows}
+
+
 def test_packing_is_a_round_trip_without_padding(docs, plain, empty):
     from tokenizers import Tokenizer
 

@@ -1,7 +1,8 @@
 """Removal of lines that a site repeats on many of its pages: menus, footers, notices.
 
 Method: site-relative frequency. For each site, the number of pages that have a line is divided
-by the number of its pages. Lines above ``MAX_SHARE`` are dropped from the site's pages.
+by the number of its pages. Lines above ``MAX_SHARE`` are dropped from the site's pages, on small
+sites too if the share is clear enough.
 
 Lines are compared without spaces around them, by their MD5 digest; blank lines stay. Pages
 without a site count as one site, a null text stays null, and repeated rows count as pages.
@@ -16,14 +17,23 @@ from topicflow.llm.tables import saved
 
 #: A line on a larger share of a site's pages is boilerplate.
 MAX_SHARE = 0.05
-#: ... if it is on so many pages at least: small sites give no evidence.
-FEWEST_PAGES = 10
+#: ... if it is on so many pages at least: fewer may be copies of one page.
+FEWEST_PAGES = 3
+#: On fewer pages than this, a line may exceed the share by chance. It is boilerplate only if the
+#: lower confidence bound of its share (Wilson's, one-sided 95 %) is above ``MAX_SHARE`` too.
+SURE_PAGES, DEVIATIONS = 10, 1.645
 
 
 def _digest(line):
     return F.unhex(F.md5(F.trim(line)))
 
 
+def _lower_bound(n, pages):
+    """The least share that ``n`` of ``pages`` still speak for."""
+    square = DEVIATIONS**2
+    return (n + square / 2 - DEVIATIONS * F.sqrt(n * (pages - n) / pages + square / 4)) / (pages + square)
+
+
 def boilerplate_lines(pages: DataFrame, site: str, text: str, max_share: float = MAX_SHARE, fewest_pages: int = FEWEST_PAGES) -> DataFrame:
     """The boilerplate of each site that has any: (site, lines), an array of digests.
 
@@ -34,6 +44,7 @@ def boilerplate_lines(pages: DataFrame, site: str, text: str, max_share: float =
     counts = pages.select("site", F.explode(lines).alias("line")).groupBy("site", "line").agg(F.count("*").alias("n"))
     totals = pages.groupBy("site").agg(F.count("*").alias("pages"))
     often = counts.where(F.col("n") >= fewest_pages).join(totals, "site").where(F.col("n") > max_share * F.col("pages"))
+    often = often.where((F.col("n") >= SURE_PAGES) | (_lower_bound(F.col("n"), F.col("pages")) > max_share))
     return often.groupBy("site").agg(F.collect_list("line").alias("lines"))
 
 
