@@ -77,3 +77,11 @@ def test_forecast_on_four_held_out_days(spark, sf01):
 def test_forecast_job_runs(spark, sf0001):
     out = L.trend_forecast_next_day(spark, sf0001)
     assert out.where(F.col("forecast") < 0).count() == 0
+
+
+def test_growth_does_not_shorten_the_history(spark):
+    # made-up counts: a stray day, then an archive whose traffic grows a hundredfold
+    days = [("2019-05-01", 3)] + [(f"2026-03-{i:02}", 10 if i < 20 else 1000) for i in range(1, 31)]
+    daily = spark.createDataFrame(days, "day STRING, count BIGINT").select(F.col("day").cast("date"), F.lit("topic").alias("topic"), "count")
+    assert str(L.history_start(daily)) == "2026-03-01"
+    assert str(L.history_start(daily.limit(3))) == "2019-05-01"

@@ -133,12 +133,13 @@ def forecast_training_rows(daily: DataFrame, last_day) -> DataFrame:
     return feats.join(nxt, ["topic", "day"], "left").fillna(0.0, ["label"])
 
 
-def history_start(daily: DataFrame, share: float = 0.1):
-    """First day whose volume is at least ``share`` of the busiest day's: where the archive
-    really begins (stray rows from broken clocks come earlier)."""
-    per_day = daily.groupBy("day").agg(F.sum("count").alias("n"))
-    peak = per_day.agg(F.max("n")).first()[0]
-    return per_day.where(F.col("n") >= share * peak).agg(F.min("day")).first()[0]
+def history_start(daily: DataFrame):
+    """First of ``LAGS`` days in a row that all have posts: where the archive really begins
+    (stray rows from broken clocks come earlier). Without such a row of days, the first day."""
+    days = daily.select("day").distinct()
+    starts = days.select(F.explode(F.sequence(F.date_sub("day", LAGS - 1), "day")).alias("start"))
+    whole = starts.groupBy("start").count().where(F.col("count") == LAGS)
+    return whole.agg(F.min("start")).first()[0] or days.agg(F.min("day")).first()[0]
 
 
 def full_history(rows: DataFrame, start) -> DataFrame:
