@@ -68,6 +68,20 @@ def test_near_duplicates_reach_most_similar_pairs(spark, sf001):
     assert len(similar & linked) >= 0.95 * len(similar)
 
 
+def test_similar_posts_are_linked_though_their_band_begins_with_another(spark, tmp_path, monkeypatch):
+    # made-up posts that share one word, the one that decides on the only band
+    monkeypatch.setattr(similarity, "BANDS", 1)
+    monkeypatch.setattr(similarity, "ROWS_PER_BAND", 1)
+    words = spark.createDataFrame([(a + b + "lnor",) for a in "bdfgkmpt" for b in "aeiou"], "word STRING")
+    shared, *rest = (r.word for r in words.orderBy(F.xxhash64(F.lit(0), "word")).collect())
+    texts = {1: rest[:9], 2: rest[9:18], 3: rest[10:19], 4: rest[20:29]}
+    rows = [(i, " ".join([shared, *own])) for i, own in texts.items()]
+    posts = spark.createDataFrame(rows, "post_id BIGINT, text STRING").withColumn("ingested_at", F.current_timestamp())
+    posts.write.parquet(str(tmp_path / "post_log.parquet"))
+    found = similarity.near_duplicate_post_pairs(spark, str(tmp_path)).collect()
+    assert [(r.post_id_a, r.post_id_b, round(r.jaccard, 3)) for r in found] == [(2, 3, 0.818)]
+
+
 def test_report_from_text_files(spark, tmp_path):
     # made-up posts, one JSON record per line
     flat = '{"coordinates":null,"created_at":"Mon Mar 02 10:00:00 +0000 2026","id":"1","text":"tulips bloom"}'
