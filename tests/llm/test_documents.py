@@ -26,7 +26,7 @@ def texts() -> list[str | None]:
     some = [f"w{i}" for i in range(300)]
     say = lambda n: " ".join(rng.choices(some, k=n))
     passage = say(60)
-    found: list[str | None] = [None, "", " \n\t ", "one", "One", "a b c", "A  b\nc", "é 中   x", say(30_000)]
+    found: list[str | None] = [None, "", " \n\t ", "ends <|endoftext|> here<|endoftext|>", "one", "One", "a b c", "A  b\nc", "é 中   x", say(30_000)]
     for n in (5, 6, 8, 12, 20, 60, 200, 400):
         base = say(n).split()
         for _ in range(6):
@@ -161,7 +161,6 @@ def test_packing_is_a_round_trip_without_padding(docs, plain, empty):
 
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     plain_tokens = Tokenizer.from_file(path)
-    plain_tokens.encode_special_tokens = True
     pieces = packing.pack_documents(docs, path, size=256).collect()
     parts, sequences = {}, {}
     for r in pieces:

@@ -12,13 +12,14 @@ powers of two, which need no padding. So nothing is padded.
 Each task packs its own part of the input and needs no shuffle. Sequence ids have the number of
 the partition in their upper bits, so that they are unique.
 
-A null text is an empty document: it has its end token only. Repeated rows are packed each.
+A null text is an empty document: it has its end token only. Repeated rows are packed each. A very
+long text is tokenised in parts, so it takes little more memory than its ids. Strings of special
+tokens in a text become those tokens, as is the tokenizer's own default.
 """
 
 from __future__ import annotations
 
 import os
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,73 +28,13 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from topicflow.llm.words import slices
+from topicflow.llm.tokens import PART_BYTES, byte_level, encode, pieces
+from topicflow.llm.words import slices, spread
 
 #: Open windows that a task holds at most.
 OPEN_WINDOWS = 2048
-#: Words whose tokens a task remembers.
-KNOWN_WORDS = 800_000
-
-
-#: A space that no word follows.
-_UNEVEN = re.compile(r" (?:\s|$)")
-
-
-class Encoder:
-    """Token ids of texts as little-endian bytes, remembering those of words seen before."""
-
-    def __init__(self, path: str) -> None:
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
-        self.known: dict[str, bytes] = {}
-        self.spaced: dict[str, bytes] = {}
-
-    def _learn(self, known: dict[str, bytes], before: str, words: set[str]) -> None:
-        if len(known) > KNOWN_WORDS // 2:
-            known.clear()
-            new = list(words)
-        else:
-            new = list(words.difference(known))
-        for word, found in zip(new, self.tokenizer.encode_batch_fast([before + w for w in new], add_special_tokens=False), strict=True):
-            known[word] = np.array(found.ids, "<u4").tobytes()
-
-    def __call__(self, texts: list[str]) -> list[bytes]:
-        # Where single spaces part the words, all but the first piece are a space and a word.
-        plain = [not _UNEVEN.search(text) for text in texts]
-        pieces = [text.split(" ") if even else _pieces(text) for text, even in zip(texts, plain, strict=True)]
-        self._learn(self.known, "", {x[0] for x, even in zip(pieces, plain, strict=True) if even}.union(*(x for x, even in zip(pieces, plain, strict=True) if not even)))
-        self._learn(self.spaced, " ", set().union(*(x[1:] for x, even in zip(pieces, plain, strict=True) if even)))
-        return [
-            self.known[x[0]] + b"".join(map(self.spaced.__getitem__, x[1:])) if even else b"".join(map(self.known.__getitem__, x))
-            for x, even in zip(pieces, plain, strict=True)
-        ]
-
-
-def _pieces(text: str) -> list[str]:
-    """Cut a text before each space that a word follows.
-
-    No token of a byte-level vocabulary reaches over these borders: white space within a token
-    stands alone or is one space before a word. So each piece has the same tokens by itself.
-    """
-    parts = text.split(" ")
-    found = [parts[0]] if parts[0] else []
-    blank = 0
-    for part in parts[1:]:
-        if part and not part[0].isspace():
-            if blank:
-                found.append(" " * blank)
-            found.append(" " + part)
-            blank = 0
-        elif part:
-            found.append(" " * (blank + 1) + part)
-            blank = 0
-        else:
-            blank += 1
-    if blank:
-        found.append(" " * blank)
-    return found
+#: Pieces that are returned together, or a few more.
+ROWS_AT_ONCE = 1000
 
 
 class Packer:
@@ -106,9 +47,10 @@ class Packer:
         self.open = 0
 
     def add(self, doc: tuple, start: int, ids: bytes) -> Iterator[list]:
-        while len(ids) >= 4 * self.size:
-            yield [(doc, start, ids[: 4 * self.size])]
-            start, ids = start + self.size, ids[4 * self.size :]
+        whole = len(ids) // (4 * self.size)
+        for k in range(whole):
+            yield [(doc, start + k * self.size, ids[4 * self.size * k : 4 * self.size * (k + 1)])]
+        start, ids = start + whole * self.size, ids[4 * self.size * whole :]
         if not ids:
             return
         length, n = len(ids) // 4, self.count
@@ -181,7 +123,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, size: int = 2048, end: int =
     """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, packer = Encoder(tokenizer), Packer(size)
+        vocabulary, packer = byte_level(tokenizer, special_as_text=False), Packer(size)
         last = np.array([end], "<u4").tobytes()
         sequence = TaskContext.get().partitionId() << 40
 
@@ -194,16 +136,31 @@ def pack_documents(docs: DataFrame, tokenizer: str, size: int = 2048, end: int =
                     found.append((doc, start, total, ids, sequence, offset))
                     offset += len(ids) // 4
                 sequence += 1
+                if len(found) >= ROWS_AT_ONCE:
+                    yield batch_of(found)
+                    found = []
             if found:
-                yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*found, strict=True), kinds, strict=True)], names)
+                yield batch_of(found)
+
+        def batch_of(found: list[tuple]) -> pa.RecordBatch:
+            return pa.record_batch([pa.array(c, t) for c, t in zip(zip(*found, strict=True), kinds, strict=True)], names)
 
         def windows(part: pa.RecordBatch) -> Iterator[list]:
-            ids = encode([x or "" for x in part.column(1).to_pylist()])
-            for doc, own in zip(part.column(0).to_pylist(), ids, strict=True):
-                yield from packer.add((doc, len(own) // 4 + 1), 0, own + last)
+            own: list[list[bytes]] = [[] for _ in range(part.num_rows)]
+            for found in pieces(part.column(1), space_before=False):
+                ids, first, _ = encode(vocabulary, found.data, found.start)
+                n = np.diff(first)[found.code]
+                joined = ids.astype("<u4")[spread(first[found.code], n)].tobytes()
+                begin = np.flatnonzero(np.append(True, found.row[1:] != found.row[:-1]))
+                bounds = 4 * np.append(0, np.cumsum(np.add.reduceat(n, begin)))
+                for row, a, b in zip(found.row[begin].tolist(), bounds[:-1].tolist(), bounds[1:].tolist(), strict=True):
+                    own[row].append(joined[a:b])
+            for doc, parts in zip(part.column(0).to_pylist(), own, strict=True):
+                ids = b"".join([*parts, last])
+                yield from packer.add((doc, len(ids) // 4), 0, ids)
 
         for batch in batches:
-            for part in slices(batch):
+            for part in slices(batch, 1, PART_BYTES):
                 yield from rows(windows(part))
         yield from rows(packer.close())
 

@@ -139,12 +139,12 @@ def within(words: Words, length: int) -> np.ndarray:
     return inside
 
 
-def slices(batch: pa.RecordBatch, text: int = 1) -> Iterator[pa.RecordBatch]:
+def slices(batch: pa.RecordBatch, text: int = 1, most: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Parts of a batch whose texts (its column ``text``) have a bounded size together."""
     sizes = np.diff(text_bytes(batch.column(text))[1])
     at, size = 0, 0
     for i, more in enumerate(sizes):
-        if i > at and (size + more > SLICE_BYTES or i - at >= SLICE_ROWS):
+        if i > at and (size + more > most or i - at >= SLICE_ROWS):
             yield batch.slice(at, i - at)
             at, size = i, 0
         size += more
