@@ -79,6 +79,16 @@ def test_alignment(spark, vocabularies, monkeypatch, part_bytes, block_pairs):
     assert pairs == {p: (n, sum(p in links for links in map(set, linked.values()))) for p, n in counts.items()}
 
 
+def test_ids_equal_those_of_the_plain_tokenizer(vocabularies):
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(vocabularies[0])
+    for as_text in (True, False):
+        tokenizer.encode_special_tokens = as_text
+        given = [t or "" for t in texts()]
+        assert tokens.byte_level(vocabularies[0], as_text).encode(given) == [tokenizer.encode(t, add_special_tokens=False).ids for t in given]
+
+
 def test_long_texts_are_cut_at_words(vocabularies, monkeypatch):
     import pyarrow as pa
 

@@ -7,6 +7,7 @@ texts come in several parts, which bounds the memory that any text takes.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
@@ -25,6 +26,9 @@ _SOLID = np.zeros(256, bool)
 _SOLID[[*range(0x21, 0x7F), *range(0xC3, 0xE1), *range(0xE4, 0xF5)]] = True
 
 
+_BYTE_LEVEL = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": True}
+
+
 class Vocabulary(NamedTuple):
     """A tokenizer and the bytes that each of its ids stands for."""
 
@@ -41,19 +45,42 @@ def _vocabulary(encode: Callable[[list[str]], list[list[int]]], tokens: list[byt
     return Vocabulary(encode, np.frombuffer(b"".join(tokens), np.uint8), np.append(0, np.cumsum([len(t) for t in tokens])))
 
 
+#: How byte-level vocabularies part a text before they merge bytes.
+BYTE_LEVEL_PARTS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+
 def byte_level(path: str, special_as_text: bool) -> Vocabulary:
-    """A byte-level vocabulary of ``tokenizers``. Strings of special tokens may count as plain text."""
-    from tokenizers import Tokenizer
+    """A byte-level vocabulary from a file of ``tokenizers``. Strings of special tokens may count as plain text.
 
-    tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = special_as_text
+    Where ids follow the order of merges, ``tiktoken`` reads the same vocabulary and gives the
+    same ids in about a fifth of the time.
+    """
+    with open(path, encoding="utf-8") as file:
+        parts = json.load(file)
     # Bytes that aren't printable stand for themselves as characters from 256 on.
     plain = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
     byte = {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(sorted(set(range(256)) - set(plain)))}
-    special = {i: t.content.encode() for i, t in tokenizer.get_added_tokens_decoder().items()}
-    names = [tokenizer.id_to_token(i) or "" for i in range(max(tokenizer.get_vocab().values()) + 1)]
-    tokens = [special.get(i) or bytes(byte[c] for c in name) for i, name in enumerate(names)]
-    return _vocabulary(lambda texts: [x.ids for x in tokenizer.encode_batch_fast(texts, add_special_tokens=False)], tokens)
+    ids, special = parts["model"]["vocab"], {t["content"]: t["id"] for t in parts["added_tokens"]}
+    tokens = [b""] * (max([*ids.values(), *special.values()]) + 1)
+    for name, i in ids.items():
+        tokens[i] = bytes(byte[c] for c in name) if name not in special else b""
+    merges = ["".join(m) if isinstance(m, list) else m.replace(" ", "") for m in parts["model"]["merges"]]
+    if [ids.get(m) for m in merges] == list(range(256, 256 + len(merges))) and parts["normalizer"] is None and parts["pre_tokenizer"] == _BYTE_LEVEL:
+        import tiktoken
+
+        ranks = {token: i for i, token in enumerate(tokens) if token}
+        known = tiktoken.Encoding("byte-level", pat_str=BYTE_LEVEL_PARTS, mergeable_ranks=ranks, special_tokens=special)
+        encode_one = known.encode_ordinary if special_as_text else lambda text: known.encode(text, allowed_special="all")
+        encode_all = lambda texts: [encode_one(t) for t in texts]
+    else:
+        from tokenizers import Tokenizer
+
+        tokenizer = Tokenizer.from_file(path)
+        tokenizer.encode_special_tokens = special_as_text
+        encode_all = lambda texts: [x.ids for x in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    for name, i in special.items():
+        tokens[i] = name.encode()
+    return _vocabulary(encode_all, tokens)
 
 
 def sentence_pieces(path: str) -> Vocabulary:
@@ -123,7 +150,9 @@ def pieces(column: pa.Array, space_before: bool) -> Iterator[Pieces]:
         own = np.ones(len(data), bool)
         own[first[:-1][added > 0]] = False
         data[own] = raw[begin[0] : end[-1]]
-        start = np.union1d(_cuts(data), first[:-1])
+        begins = np.zeros(len(data), bool)
+        begins[_cuts(data)] = begins[first[:-1]] = True
+        start = np.flatnonzero(begins)
         bounds = np.append(start, len(data))
         column_of = pa.Array.from_buffers(pa.large_binary(), len(start), [None, pa.py_buffer(bounds), pa.py_buffer(data)]).dictionary_encode()
         distinct, at = text_bytes(column_of.dictionary)
@@ -140,7 +169,7 @@ def encode(vocabulary: Vocabulary, data: np.ndarray, start: np.ndarray) -> tuple
     text = data[spread(start[order], size[order])]
     bounds = np.append(0, np.cumsum(size[order]))
     joined = int(joins.sum())
-    groups = np.unique(np.searchsorted(bounds[: joined + 1], np.arange(0, bounds[joined] + STRING_BYTES, STRING_BYTES)).clip(max=joined)) if joined else np.zeros(1, np.int64)
+    groups = np.unique(np.searchsorted(bounds[: joined + 1], np.arange(0, bounds[joined] + STRING_BYTES, STRING_BYTES)).clip(max=joined))
     groups = np.append(groups, np.arange(joined + 1, n + 1))
 
     def ids_of(groups: np.ndarray) -> list[list[int]]:
