@@ -62,10 +62,12 @@ def test_rebuilding_some_days_equals_full_build(spark, sf0001):
 def test_a_rebuilt_day_without_topics_disappears(spark, sf0001):
     posts = read_table(spark, sf0001, "post_log")
     path = AR.build_daily_topic_counts(posts, fresh_folder(spark, "dtc-empty"))
-    before = daily_counts(spark, sf0001, path).collect()
+    stored = lambda: spark.read.parquet(path).select("day", "topic", "count").collect()
+    before = stored()
     day = min(r.day for r in before)
     AR.build_daily_topic_counts(posts.where(utc_date("created_at") != F.lit(day)), path, [day])
-    after = daily_counts(spark, sf0001, path).collect()
+    assert sorted(stored()) == sorted(daily_counts(spark, sf0001, path).collect())
+    after = stored()
     assert sorted(after) == sorted(r for r in before if r.day != day)
 
 

@@ -99,3 +99,22 @@ def test_report_from_text_files(spark, tmp_path):
     newest = ("2026-03-03 00:00:00", [("canals", 1)])
     assert topics() == [newest, ("2026-03-02 00:00:00", [("bloom", 1), ("tulips", 1)])]
     assert topics(flat_prefix=None) == [newest, ("2026-03-02 00:00:00", [("tulips", 2), ("bloom", 1)])]
+
+
+def test_text_after_a_record_makes_it_malformed(spark):
+    # made-up lines that try to end the record early
+    record = '{"coordinates":null,"created_at":"Wed Mar 04 10:00:00 +0000 2026","id":7,"text":"hi"}'
+    lines = [record, f"{record} ", f"{record}] [1", f"{record},{record}", f'{record}, {{"_line":1}}', f"{record}}} x", f"{record}] []", record[:-1], f"{record} x"]
+    table = spark.createDataFrame([("f", i, line) for i, line in enumerate(lines)], fd.LINE_SCHEMA)
+    found = {r.line_no: r.reason for r in fd.classify_feed_lines(table, fd.FLAT).collect()}
+    assert found == {i: None if i < 2 else fd.MISSING_FIELD for i in range(len(lines))}
+
+
+def test_text_files_are_read_from_subfolders(spark, tmp_path):
+    import gzip
+
+    (tmp_path / "a" / "b").mkdir(parents=True)
+    (tmp_path / "a" / "one.jsonl").write_text("x\ny\n")
+    with gzip.open(tmp_path / "a" / "b" / "two.jsonl.gz", "wt") as file:
+        file.write("z\n")
+    assert sorted(r.value for r in fd.read_feed_lines(spark, str(tmp_path), "text").collect()) == ["x", "y", "z"]

@@ -20,7 +20,7 @@ from topicflow.plans.feeds import CLASSIFIED_FEED_LINES_SQL
 from topicflow.plans.sqltext import topic_rows_sql, utc, utc_day
 from topicflow.sources import feeds as fd
 from topicflow.sources.tables import read_table, table_path
-from topicflow.workspace import fresh_folder
+from topicflow.workspace import fresh_folder, materialize
 
 
 def latest_per_key(df: DataFrame, key: str, order: str | F.Column) -> DataFrame:
@@ -116,8 +116,8 @@ def build_daily_topic_counts(posts: DataFrame, path: str, days: Sequence | None
     """Write (day, topic, count) partitioned by day; with ``days`` only those partitions are replaced.
 
     Dynamic partition overwrite replaces exactly the day partitions present in the rebuilt
-    rows, so every other day's files stay untouched. A chosen day without topics gets one row
-    with a null topic, which replaces what was there and which readers skip.
+    rows, so every other day's files stay untouched. The partition of a chosen day that has no
+    topics any more is overwritten with an empty one.
     """
     # Rebalancing on day lets adaptive execution write few, evenly sized files per day
     # (splitting a heavy day, merging light ones) instead of one file per task and day.
@@ -129,10 +129,13 @@ def build_daily_topic_counts(posts: DataFrame, path: str, days: Sequence | None
     first, last = (F.lit(f"{day} 00:00:00+00:00").cast("timestamp") for day in (min(map(str, days)), max(map(str, days))))
     # The range reaches the scan, so that other days' texts are not read.
     posts = posts.where((F.col("created_at") >= first) & (F.col("created_at") < last + F.expr("interval 24 hours")))
-    chosen = posts.sparkSession.createDataFrame([(str(day),) for day in days], "day string").select(F.col("day").cast("date")).distinct()
-    counts = daily_topic_counts(extract_topics(posts.select("created_at", "text")))
-    fresh = chosen.join(counts, "day", "left").select("day", "topic", F.coalesce("count", F.lit(0)).cast("long").alias("count"))
-    fresh.hint("rebalance", "day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(path)
+    wanted = sorted(set(map(str, days)))
+    counts = materialize(daily_topic_counts(extract_topics(posts.select("created_at", "text"))).where(F.col("day").cast("string").isin(wanted)))
+    counts.hint("rebalance", "day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(path)
+    found = {str(r.day) for r in counts.select("day").distinct().collect()}
+    for day in wanted:
+        if day not in found:
+            counts.drop("day").limit(0).write.mode("overwrite").parquet(f"{path}/day={day}")
     return path
 
 

@@ -45,14 +45,14 @@ def _rank_daily(df: DataFrame, n: int, *order: str, item: str = "topic", group:
 
 
 def _rank_scores(df: DataFrame, n: int, score: str) -> DataFrame:
-    """Rank by a floating-point score rounded to 9 decimals, so scores that are equal in
+    """Rank by a floating-point score rounded to 11 significant digits, so scores that are equal in
     exact arithmetic but summed in a different order still tie and fall back to the topic."""
-    keyed = df.withColumn("_key", F.round(score, 9))
+    keyed = df.withColumn("_key", F.format_string("%.10e", F.col(score)).cast("double"))
     return top_n(keyed, ["day"], [F.desc("_key"), F.asc("topic")], n)
 
 
 def latest_profiles(spark: SparkSession, root: str, columns: tuple[str, ...]) -> DataFrame:
-    """Newest account version per user_id, reduced with a partial aggregate (no full sort)."""
+    """Newest account version per user_id, reduced within each task before the shuffle."""
     acc = read_table(spark, root, "accounts", ["user_id", "updated_at", *columns])
     latest = F.max_by(F.struct(*columns), "updated_at")
     return acc.groupBy("user_id").agg(latest.alias("p")).select("user_id", "p.*")
@@ -465,7 +465,7 @@ DAILY_DECAYED_TOP5_SQL = _ranked(
     "SELECT ds.day, o.topic, sum(pow(0.5, (epoch(CAST(ds.day + 1 AS TIMESTAMP)) - epoch(o.created_at)) / 21600.0)) AS score "
     "FROM ds JOIN o ON o.created_at >= CAST(ds.day + 1 AS TIMESTAMP) - INTERVAL 7 DAY AND o.created_at < CAST(ds.day + 1 AS TIMESTAMP) "
     "GROUP BY ALL",
-    "round(score, 9) DESC, topic", 5, "day, rank, topic, score",
+    "CAST(printf('%.10e', score) AS DOUBLE) DESC, topic", 5, "day, rank, topic, score",
 )
 DAILY_BURST_TOP5_SQL = _ranked(
     f"WITH d AS ({_DAILY}), c AS (SELECT * FROM d WHERE count >= 20), "
@@ -532,7 +532,7 @@ _LATEST_ACCOUNT = (
 DAILY_FOLLOWER_WEIGHTED_TOP5_SQL = _ranked(
     f"SELECT o.day, o.topic, sum(COALESCE(1 + ln(1 + a.followers_count), 1)) AS score FROM ({_OCC}) o "
     f"LEFT JOIN ({_LATEST_ACCOUNT}) a USING (user_id) GROUP BY ALL",
-    "round(score, 9) DESC, topic", 5, "day, rank, topic, score",
+    "CAST(printf('%.10e', score) AS DOUBLE) DESC, topic", 5, "day, rank, topic, score",
 )
 DAILY_TIME_ZONE_TOP3_SQL = _ranked(
     f"SELECT o.day, a.time_zone, o.topic, count(*) AS count FROM ({_OCC}) o LEFT JOIN ({_LATEST_ACCOUNT}) a USING (user_id) GROUP BY ALL",

@@ -81,8 +81,8 @@ def empty_lines(spark: SparkSession) -> DataFrame:
 def read_feed_lines(spark: SparkSession, path: str | None, fmt: str = "parquet") -> DataFrame:
     """Read a feed's lines, or an empty feed when the location does not exist.
 
-    ``parquet`` reads a table of (file_name, line_no, value); ``text`` reads raw files with one
-    line per row, taking file_name from the file's path (line numbers are not recorded).
+    ``parquet`` reads a table of (file_name, line_no, value); ``text`` reads all raw files below
+    the location, plain or gzip, with one line per row, taking file_name from the file's path (line numbers are not recorded).
     Only a missing location is forgiven; every other read error propagates.
     """
     if path is None:
@@ -90,7 +90,7 @@ def read_feed_lines(spark: SparkSession, path: str | None, fmt: str = "parquet")
         return empty_lines(spark)
     try:
         if fmt == "text":
-            raw = spark.read.text(path)
+            raw = spark.read.option("recursiveFileLookup", True).text(path)
             return raw.select(
                 F.col("_metadata.file_path").alias("file_name"),
                 F.lit(None).cast("bigint").alias("line_no"),
@@ -109,16 +109,18 @@ def classify_feed_lines(lines: DataFrame, spec: FeedSpec) -> DataFrame:
 
     The JSON parse runs once per admitted line; the parsed struct is expanded in a separate
     projection so the parser is not copied into each field reference. A line is parsed as the
-    only element of an array, so text after the record makes it malformed.
+    first of two array elements; the second holds the line's hash. The parser stops where the
+    array ends, so the hash is only found in its place if the line is one complete record.
     """
     screened = lines.select(
         F.lit(spec.name).alias("feed"), "file_name", "line_no", "value", spec.screen(F.col("value")).alias("_pre")
     )
-    record = f"struct<{spec.parse_schema}>"
-    one = F.from_json(F.concat(F.lit("["), "value", F.lit("]")), f"array<{record}>")
-    parsed = screened.withColumn("_records", F.when(F.col("_pre").isNull(), one)).select(
+    record = f"struct<{spec.parse_schema}, _line: BIGINT>"
+    pair = F.concat(F.lit("["), "value", F.lit(', {"_line":'), F.xxhash64("value"), F.lit("}]"))
+    whole = (F.size("_records") == 2) & (F.get("_records", F.lit(1))["_line"] == F.xxhash64("value"))
+    parsed = screened.withColumn("_records", F.when(F.col("_pre").isNull(), F.from_json(pair, f"array<{record}>"))).select(
         *screened.columns,
-        F.inline(F.when(F.size("_records") == 1, F.col("_records")).otherwise(F.array(F.lit(None).cast(record)))),
+        F.inline(F.when(whole, F.slice("_records", 1, 1)).otherwise(F.array(F.lit(None).cast(record)))),
     )
     rec = F.col(spec.record_field) if spec.record_field else None
 

@@ -3,9 +3,10 @@
 The stream is a folder where archive rows land as files in arrival (``ingested_at``)
 order. A row counts toward its window only if it arrived before the window's end plus an
 allowed lateness; that rule is a plain filter, so the counted rows do not depend on how
-rows are cut into micro-batches. The watermark on ``created_at`` only bounds how long
-window state is kept: it trails the newest post time by the lateness plus a margin for
-clock skew, so every row that passes the filter still finds its window open.
+rows are cut into micro-batches. The watermark only bounds how long window state is kept. It
+follows the newest *arrival*, less the lateness and a margin for files that land out of order:
+every row that passes the filter still finds its window open, and a post dated in the future
+closes nothing.
 """
 
 from __future__ import annotations
@@ -20,7 +21,10 @@ from topicflow.streaming.sinks import batch_folder_writer, read_batches, read_up
 
 ARCHIVE_STREAM_SCHEMA = "post_id BIGINT, created_at TIMESTAMP, ingested_at TIMESTAMP, text STRING"
 COUNT_SCHEMA = "window_start TIMESTAMP, window_end TIMESTAMP, topic STRING, count BIGINT"
-SKEW_MARGIN = "1 day"
+#: How far apart files of the stream may land out of order.
+ORDER_MARGIN = "1 hour"
+#: The mark by which Spark knows the column that a watermark closes windows of.
+_WATERMARK_KEY = "spark.watermarkDelayMs"
 
 
 def archive_stream(spark: SparkSession, landing_dir: str, files_per_batch: int | None = None) -> DataFrame:
@@ -34,13 +38,17 @@ def archive_stream(spark: SparkSession, landing_dir: str, files_per_batch: int |
 def counted_occurrences(stream: DataFrame, duration: str, lateness: str) -> DataFrame:
     """Topic occurrences with their window, keeping only rows that arrived in time.
 
-    The watermark is taken on the rows before they are split into topics, so every row that
-    arrives moves event time forward, including rows that yield no topic.
+    The watermark is taken from the arrival of all rows, before they are split into topics. The
+    windows of post times are what it closes, so ``created_at`` carries its mark.
     """
-    timed = stream.withWatermark("created_at", _watermark_delay(lateness))
-    w = F.window("created_at", duration)
-    rows = timed.where(F.col("created_at").isNotNull()).select("created_at", "ingested_at", "text", w.alias("w"))
-    on_time = rows.where(F.col("ingested_at") < F.col("w.end") + F.expr(f"INTERVAL {lateness}"))
+    delay = _seconds(lateness) + _seconds(ORDER_MARGIN)
+    timed = stream.withColumn("arrived", F.col("ingested_at")).withWatermark("arrived", f"{delay} seconds")
+    timed = timed.where(F.col("created_at").isNotNull()).select(
+        F.col("created_at").alias("created_at", metadata={_WATERMARK_KEY: delay * 1000}), "arrived", "text"
+    )
+    rows = timed.select("created_at", "arrived", "text", F.window("created_at", duration).alias("w"))
+    # The test names the watermark's own column, so that Spark applies it after taking the watermark.
+    on_time = rows.where(F.col("arrived") < F.col("w.end") + F.expr(f"INTERVAL {lateness}"))
     return extract_topics(on_time)
 
 
@@ -53,11 +61,6 @@ def _seconds(duration: str) -> int:
     return int(amount) * _UNIT_SECONDS[unit.rstrip("s")]
 
 
-def _watermark_delay(lateness: str) -> str:
-    """Watermark delay: the allowed lateness, a clock-skew margin and one more hour."""
-    return f"{_seconds(lateness) + _seconds(SKEW_MARGIN) + 3600} seconds"
-
-
 def windowed_counts(stream: DataFrame, duration: str, lateness: str) -> DataFrame:
     occ = counted_occurrences(stream, duration, lateness)
     return occ.groupBy("w", "topic").agg(F.count(F.lit(1)).alias("count")).select(
@@ -149,8 +152,8 @@ def streaming_trending_topics(
     """Top topics per hour from the archive stream, counting rows up to six hours late.
 
     Runs until the landed files are drained and returns one row per window: those closed so far
-    and, as they stand, those still open. A window closes once rows more than the lateness plus a
-    clock-skew margin past its end have arrived.
+    and, as they stand, those still open. A window closes once rows have arrived that are later than its end by the lateness
+    and a small margin.
     """
     start_trends(archive_stream(spark, landing_dir), f"{out_dir}/trends", f"{out_dir}/checkpoint", n, duration, lateness).awaitTermination()
     closed = read_trends(spark, f"{out_dir}/trends")
