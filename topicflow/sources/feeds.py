@@ -104,24 +104,36 @@ def read_feed_lines(spark: SparkSession, path: str | None, fmt: str = "parquet")
         raise
 
 
+def flat_feed(prefix: str | None) -> FeedSpec:
+    """The flat feed whose lines must start with ``prefix``; with None, every line is parsed."""
+    return replace(FLAT, prefix=prefix)
+
+
+def whole_record(lines: DataFrame, schema: str, admitted: Column | None = None) -> DataFrame:
+    """The columns of ``lines`` and the fields of the JSON record in ``value``.
+
+    All fields are null where the line is not exactly one record, or isn't ``admitted``. A line is
+    parsed as the first of two array elements; the second holds the line's hash. The parser stops
+    where the array ends, so the hash is only found in its place if the record ends with the line.
+    The parse runs once per line; its result is expanded in a separate projection.
+    """
+    record = f"struct<{schema}, _line: BIGINT>"
+    pair = F.concat(F.lit("["), "value", F.lit(', {"_line":'), F.xxhash64("value"), F.lit("}]"))
+    records = F.from_json(pair if admitted is None else F.when(admitted, pair), f"array<{record}>")
+    whole = (F.size("_records") == 2) & (F.get("_records", F.lit(1))["_line"] == F.xxhash64("value"))
+    one = F.when(whole, F.slice("_records", 1, 1)).otherwise(F.array(F.lit(None).cast(record)))
+    return lines.withColumn("_records", records).select(*lines.columns, F.inline(one)).drop("_line")
+
+
 def classify_feed_lines(lines: DataFrame, spec: FeedSpec) -> DataFrame:
     """Every line with either its post fields (reason null) or the first failing test.
 
-    The JSON parse runs once per admitted line; the parsed struct is expanded in a separate
-    projection so the parser is not copied into each field reference. A line is parsed as the
-    first of two array elements; the second holds the line's hash. The parser stops where the
-    array ends, so the hash is only found in its place if the line is one complete record.
+    Only admitted lines are parsed, once each.
     """
     screened = lines.select(
         F.lit(spec.name).alias("feed"), "file_name", "line_no", "value", spec.screen(F.col("value")).alias("_pre")
     )
-    record = f"struct<{spec.parse_schema}, _line: BIGINT>"
-    pair = F.concat(F.lit("["), "value", F.lit(', {"_line":'), F.xxhash64("value"), F.lit("}]"))
-    whole = (F.size("_records") == 2) & (F.get("_records", F.lit(1))["_line"] == F.xxhash64("value"))
-    parsed = screened.withColumn("_records", F.when(F.col("_pre").isNull(), F.from_json(pair, f"array<{record}>"))).select(
-        *screened.columns,
-        F.inline(F.when(whole, F.slice("_records", 1, 1)).otherwise(F.array(F.lit(None).cast(record)))),
-    )
+    parsed = whole_record(screened, spec.parse_schema, F.col("_pre").isNull())
     rec = F.col(spec.record_field) if spec.record_field else None
 
     def field(name: str) -> Column:
@@ -150,7 +162,7 @@ def classify_feeds(flat_lines: DataFrame, envelope_lines: DataFrame, flat_prefix
 
     Flat lines must start with ``flat_prefix``; with None, every line is parsed.
     """
-    flat = classify_feed_lines(flat_lines, replace(FLAT, prefix=flat_prefix))
+    flat = classify_feed_lines(flat_lines, flat_feed(flat_prefix))
     return flat.unionByName(classify_feed_lines(envelope_lines, ENVELOPE))
 
 
