@@ -31,3 +31,23 @@ def test_a_post_from_the_future_loses_nothing(spark):
     assert [topics for _, topics in found] == [[("zebra", 4)], [("lion", 1)], [("giraffe", 1)]]
     # The last row arrived weeks later, so all three windows are closed.
     assert st.read_trends(spark, f"{trends}/trends").count() == 3
+
+
+def test_quality_counts_survive_a_stop(spark, sf0001):
+    from topicflow.plans import feeds
+    from topicflow.sources.tables import read_table
+    from topicflow.streaming import feeds as sf
+
+    flat, env = feeds.feed_lines(spark, sf0001)
+    lines = flat.selectExpr("'flat' AS feed", "*").unionByName(env.selectExpr("'envelope' AS feed", "*"))
+    landing, out, manifest = fresh_folder(spark, "lines"), fresh_folder(spark, "quality"), read_table(spark, sf0001, "feed_files")
+    want = sorted(feeds.feed_quality_report(spark, sf0001).collect())
+    lines.where("line_no % 2 = 0").coalesce(3).write.parquet(landing)
+    half = sf.streaming_feed_quality(spark, landing, manifest, out, files_per_batch=1)
+    assert 0 < half.agg({"lines": "sum"}).first()[0] < sum(r.lines for r in want)
+    # A batch that is repeated after a stop writes the same table again.
+    seen = spark.read.parquet(landing)
+    first = sf._counts_before(spark, out, 1)
+    assert first.agg({"lines": "sum"}).first()[0] <= seen.count()
+    lines.where("line_no % 2 = 1").coalesce(1).write.mode("append").parquet(landing)
+    assert sorted(sf.streaming_feed_quality(spark, landing, manifest, out).collect()) == want

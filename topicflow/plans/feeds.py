@@ -139,19 +139,7 @@ def scan_optional_feed(
 
 def feed_quality_report(spark: SparkSession, root: str) -> DataFrame:
     """Per landed file: lines, posts, rejections by reason and posts whose time did not parse."""
-    c = classified_lines(spark, root)
-    per_file = c.groupBy("file_name").agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.count_if(F.col("reason").isNull()).alias("posts"),
-        F.count_if(F.col("reason").isNotNull()).alias("rejected"),
-        F.count_if(F.col("reason").isNull() & F.col("created_at").isNull()).alias("null_times"),
-        *[F.count_if(F.col("reason") == r).alias(r) for r in fd.REASONS],
-    )
-    files = read_table(spark, root, "feed_files", ["file_name", "feed", "landed_at"])
-    counts = ["lines", "posts", "rejected", "null_times", *fd.REASONS]
-    return files.join(per_file, "file_name", "left").select(
-        "file_name", "feed", "landed_at", *[F.coalesce(F.col(k), F.lit(0)).alias(k) for k in counts]
-    )
+    return fd.quality_of_files(read_table(spark, root, "feed_files"), fd.quality_counts(classified_lines(spark, root)))
 
 
 def repeated_feed_lines(spark: SparkSession, root: str) -> DataFrame:

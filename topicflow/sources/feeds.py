@@ -176,6 +176,27 @@ def rejected_of(classified: DataFrame) -> DataFrame:
     return classified.where(F.col("reason").isNotNull()).select("feed", "file_name", "line_no", "reason", "value")
 
 
+#: Counts that make up the health of a landed file.
+QUALITY_COUNTS = ("lines", "posts", "rejected", "null_times", *REASONS)
+
+
+def quality_counts(classified: DataFrame) -> DataFrame:
+    """Per file: lines, posts, rejected lines in all and by reason, and posts whose time did not parse."""
+    return classified.groupBy("file_name").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if(F.col("reason").isNull()).alias("posts"),
+        F.count_if(F.col("reason").isNotNull()).alias("rejected"),
+        F.count_if(F.col("reason").isNull() & F.col("created_at").isNull()).alias("null_times"),
+        *[F.count_if(F.col("reason") == r).alias(r) for r in REASONS],
+    )
+
+
+def quality_of_files(manifest: DataFrame, counts: DataFrame) -> DataFrame:
+    """One row per listed file with its counts, zero where it has no lines."""
+    files = manifest.select("file_name", "feed", "landed_at").join(counts, "file_name", "left")
+    return files.select("file_name", "feed", "landed_at", *[F.coalesce(F.col(k), F.lit(0)).alias(k) for k in QUALITY_COUNTS])
+
+
 def parse_feed(lines: DataFrame, spec: FeedSpec) -> DataFrame:
     """Surviving lines of one feed with the raw time string and the text."""
     c = classify_feed_lines(lines, spec)

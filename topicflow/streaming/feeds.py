@@ -78,6 +78,43 @@ def streaming_feed_ingest(spark: SparkSession, landing_dir: str, manifest: DataF
     return read_posts(spark, out_dir)
 
 
+QUALITY_SCHEMA = f"file_name STRING, {', '.join(f'{k} BIGINT' for k in fd.QUALITY_COUNTS)}"
+
+
+def _counts_before(spark: SparkSession, out_dir: str, batch_id: int | None = None) -> DataFrame:
+    """The newest count table, or the newest that an earlier batch than ``batch_id`` wrote."""
+    tables = read_batches(spark, f"{out_dir}/quality", QUALITY_SCHEMA)
+    if batch_id is not None:
+        tables = tables.where(F.col("batch_id") < batch_id)
+    newest = tables.agg(F.max("batch_id")).first()[0]
+    return tables.where(F.col("batch_id") == newest).drop("batch_id")
+
+
+def start_quality_stream(spark: SparkSession, landing_dir: str, manifest: DataFrame, out_dir: str, files_per_batch: int | None = None):
+    """Stream landed lines into a count table with one row per file.
+
+    Each batch adds its counts to the table of the batch before and writes the sum as a table of
+    its own. A batch that runs again after a stop starts from the same table, so no line counts
+    twice, and readers always find the last complete table.
+    """
+    stream = spark.readStream.schema(LANDED_LINE_SCHEMA)
+    if files_per_batch is not None:
+        stream = stream.option("maxFilesPerTrigger", files_per_batch)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        new = fd.quality_counts(classify_landed(batch, manifest))
+        both = _counts_before(spark, out_dir, batch_id).unionByName(new)
+        both.groupBy("file_name").agg(*[F.sum(k).alias(k) for k in fd.QUALITY_COUNTS]).write.mode("overwrite").parquet(f"{out_dir}/quality/batch_id={batch_id}")
+
+    return stream.parquet(landing_dir).writeStream.option("checkpointLocation", f"{out_dir}/quality-checkpoint").foreachBatch(write).trigger(availableNow=True).start()
+
+
+def streaming_feed_quality(spark: SparkSession, landing_dir: str, manifest: DataFrame, out_dir: str, files_per_batch: int | None = None) -> DataFrame:
+    """Run the quality stream until the landed files are drained; one row per listed file."""
+    start_quality_stream(spark, landing_dir, manifest, out_dir, files_per_batch).awaitTermination()
+    return fd.quality_of_files(manifest, _counts_before(spark, out_dir))
+
+
 # ---------------------------------------------------------------- committed batches
 
 
