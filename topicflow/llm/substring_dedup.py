@@ -41,7 +41,7 @@ MINIMISER_WORDS = 3
 BUCKET_WORDS = 4_000_000
 SORTED_WINDOWS = 2_000_000
 #: Bytes of packed strings that a task gathers before it sends blocks.
-BLOCK_BYTES = 24 << 20
+BLOCK_BYTES = 16 << 20
 
 
 def _sliding_min(values: np.ndarray, length: int) -> np.ndarray:
@@ -94,14 +94,14 @@ def _send(window: int, common: np.ndarray, buckets: int):
         bucket = (mix(minimiser) % np.uint64(buckets)).astype(np.int64)
         order = np.argsort(bucket, kind="stable")
         length = np.maximum(size, 0)
-        text = text[spread((np.cumsum(length) - length)[order], length[order])]
+        begin = np.cumsum(length) - length
         own, at = np.unique(bucket[order], return_index=True)
-        ends, text_at = np.append(at, len(order)), np.append(0, np.cumsum(length[order]))
+        ends = np.append(at, len(order))
         packed = []
         for a, b in zip(ends[:-1], ends[1:], strict=True):
             rows = order[a:b]
             head = np.array([b - a], np.int64), doc[rows], start[rows].astype(np.int32), size[rows].astype(np.int32)
-            packed.append(zstandard.compress(b"".join(x.tobytes() for x in head) + text[text_at[a] : text_at[b]].tobytes()))
+            packed.append(zstandard.compress(b"".join(x.tobytes() for x in head) + text[spread(begin[rows], length[rows])].tobytes()))
         return pa.record_batch({"bucket": own, "block": pa.array(packed, pa.binary())})
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
