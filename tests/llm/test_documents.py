@@ -300,5 +300,10 @@ def test_standard_notices_and_tags():
         "Photos are licensed under CC BY 4.0 unless noted.": ["CC-BY"],
         "Please send it in cc by mail.": [],
         "Released under the Foo License.": ["unknown"],
+        "This is not licensed under the MIT License.": [],
+        "License: MIT": ["MIT"],
+        '{"license": "Apache-2.0"}': ["Apache-2.0"],
+        "License: see below": [],
+        "Released under the GPL.\n" + "Some other text. " * 50 + "\nVersion 2.0\n": ["GPL"],
     }
     assert {text: [x[0] for x in licences.stated_licences(text)] for text in expected} == expected

@@ -2,9 +2,10 @@
 
 Method: sentence-rule recognition. A text is cut into sentences, each is normalised, and the
 known ones get an identifier. The sequence of identifiers is then matched against licence rules,
-which name the sentences that must follow each other. Longer rules come first, and a sentence
-serves one rule only. So a full licence text is found as a whole and not once per clause.
-SPDX tags are read by themselves, as they name their licences.
+which name the sentences that must follow each other closely. Longer rules come first, and a
+sentence serves one rule only. So a full licence text is found as a whole and not once per clause.
+SPDX tags and fields such as ``License: MIT`` are read by themselves, as they name their licences.
+A sentence that denies a licence states none.
 
 Known sentences that no rule uses give the licence ``unknown``: the text speaks of a licence that
 isn't listed. A null or empty text states none. Each row is judged by itself.
@@ -87,6 +88,9 @@ RULES = [
     ("unknown", ["other"]),
 ]
 
+#: Characters of other text that may part the sentences of one statement.
+NEAR = 300
+
 #: A sentence without any of these is not a known one.
 _HINT = "licen[cs]|under (?:the )?(?:terms of the )?(?:gnu )?gpl|copyright|permission|redistribution|warrant|rights reserved|public domain|creative commons|cc[ -]by|cc0|neither the name"
 _HINTED = re.compile(f"{_HINT}|version [23]|gpl", re.I)
@@ -96,6 +100,9 @@ _SENTENCE = re.compile(r"(?<!\bv)[.;:!?](?=\s|$)|\n\s*\n|(?<!,)(?<!\bthe)(?<!\bo
 _ID = r"\(*[A-Za-z0-9][\w.+-]*\)*"
 #: A tag with an expression of licence identifiers.
 _TAG = re.compile(rf"SPDX-License-Identifier:[ \t]*({_ID}(?:[ \t]+(?:AND|OR|WITH)[ \t]+{_ID})*)", re.I)
+#: A field of package data that may name one of the licences in ``RULES``.
+_FIELD = re.compile(rf"\blicen[cs]e[\"']?[ \t]*[:=][ \t]*[\"']?({_ID})", re.I)
+_DENIED = re.compile(r"\b(not|never|no longer|isn t|aren t|wasn t|cannot|can t)( \w+){0,3} under\b")
 #: What identifiers in tags add to the names of ``RULES``.
 _VERSION = re.compile(r"(?<=^GPL-\d\.0)(?:-only|-or-later|\+)$|(?<=^LGPL)-.*|(?<=^AGPL)-.*|(?<=^CC-BY)((?:-NC|-SA|-ND)*)-\d.*")
 _KNOWN = {name: re.compile(pattern) for name, pattern in SENTENCES.items()}
@@ -113,7 +120,7 @@ def known_sentences(text: str) -> list[tuple[int, int, list[str]]]:
         sentence = text[start:end]
         if _HINTED.search(sentence):
             plain = normalise(sentence)
-            if names := [name for name, pattern in _KNOWN.items() if pattern.fullmatch(plain)]:
+            if not _DENIED.search(plain) and (names := [name for name, pattern in _KNOWN.items() if pattern.fullmatch(plain)]):
                 found.append((start, end, names))
         start = end
     return found
@@ -126,6 +133,10 @@ def tagged_licences(text: str) -> list[tuple[str, int, int]]:
         names = re.sub(r"\s+WITH\s+\S+", "", tag[1], flags=re.I).replace("(", " ").replace(")", " ").split()
         names = [_VERSION.sub(lambda m: m[1] or "", name.rstrip(".")) for name in names if name.upper() not in ("AND", "OR", "NONE", "NOASSERTION")]
         found += [(name, *tag.span()) for name in dict.fromkeys(names)]
+    listed = {licence.lower(): licence for licence, _ in RULES}
+    for field in _FIELD.finditer(text):
+        if licence := listed.get(_VERSION.sub(lambda m: m[1] or "", field[1].rstrip(".")).lower()):
+            found.append((licence, *field.span()))
     return found
 
 
@@ -138,9 +149,10 @@ def stated_licences(text: str) -> list[tuple[str, int, int]]:
 def match_rules(sentences: list[tuple[int, int, list[str]]]) -> list[tuple[str, int, int]]:
     """Licences of a sequence of known sentences: (licence, first character, end)."""
     free, found = [True] * len(sentences), []
+    close = [b[0] - a[1] <= NEAR for a, b in zip(sentences, sentences[1:])]
     for licence, rule in RULES:
         for i in range(len(sentences) - len(rule) + 1):
-            if all(free[i + k] and name in sentences[i + k][2] for k, name in enumerate(rule)):
+            if all(close[i : i + len(rule) - 1]) and all(free[i + k] and name in sentences[i + k][2] for k, name in enumerate(rule)):
                 free[i : i + len(rule)] = [False] * len(rule)
                 found.append((licence, sentences[i][0], sentences[i + len(rule) - 1][1]))
     return sorted(found, key=lambda x: x[1:])
