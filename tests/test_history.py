@@ -5,14 +5,18 @@ from __future__ import annotations
 import datetime as dt
 import math
 import random
+import re
+from collections import Counter
 from itertools import product
 
 import pytest
 
 from tests.conftest import assert_same_rows
-from topicflow.plans import context, history, phrases
+from topicflow.functions.text import STOP_WORDS
+from topicflow.plans import context, feeds, history, phrases
 
 UTC = dt.timezone.utc
+STOP = set(STOP_WORDS)
 
 
 @pytest.fixture(params=["sf0001", "odd"])
@@ -87,6 +91,40 @@ def test_phrases_grow_to_any_length(spark, tmp_path):
     assert got == {long: (12, 20), "word3x word4x": (2, 21), "ha ha": (2, 40), "ha ha ha": (3, 20)}
 
 
+def rising_by_hand(posts: list[tuple[dt.date | None, str]]) -> list[tuple]:
+    """The top five words or phrases a day by rise, from plain loops."""
+    texts = [(day, re.sub(r"[^ \t\n\x0b\f\ra-z0-9]", "", text.lower()).split()) for day, text in posts]
+    spans = lambda t: ((i, j) for i in range(len(t)) for j in range(i + 1, len(t) + 1) if not STOP.intersection(t[i:j]))
+    seen = Counter(tuple(t[i:j]) for _, t in texts for i, j in spans(t))
+    fixed = {p for p, n in seen.items() if len(p) > 1 and n >= 20 and 2 * n >= min(seen[w,] for w in p)}
+    counts = Counter()
+    for day, t in texts:
+        i = 0
+        while i < len(t):
+            j = max((j for j in range(i + 2, len(t) + 1) if tuple(t[i:j]) in fixed), default=i + 1)
+            if day and t[i] not in STOP:
+                counts[day, " ".join(t[i:j])] += 1
+            i = j
+    rises = [(day, -(n - counts[day - dt.timedelta(days=1), topic]), topic, n) for (day, topic), n in list(counts.items())]
+    ranked = {day: sorted(r for r in rises if r[0] == day)[:5] for day, *_ in rises}
+    return sorted((day, rank, topic, n, -fall) for own in ranked.values() for rank, (day, fall, topic, n) in enumerate(own, 1))
+
+
+def test_trending_words_and_phrases(spark, root):
+    posts = [(r.created_at and r.created_at.date(), r.text) for r in feeds.union_feeds(spark, root).collect()]
+    assert sorted(map(tuple, phrases.trending_words_and_phrases(spark, root).collect())) == rising_by_hand(posts)
+
+
+def test_no_word_counts_in_two_topics(spark):
+    rng, day = random.Random(6), dt.datetime(2026, 3, 2, 12)
+    some = ["aa", "bb", "cc", "dd", "the"]
+    rows = [(rng.choice([day, day + dt.timedelta(days=1), None]), " ".join(rng.choices(some, [5, 5, 2, 1, 3], k=rng.randint(0, 9)))) for _ in range(150)]
+    rows += [(day, "aa bb cc dd aa bb cc"), (day, "kilo lima mike"), (None, None)] * 30
+    got = phrases.rising_words_and_phrases(spark.createDataFrame(rows, "created_at TIMESTAMP, text STRING")).collect()
+    assert sorted(map(tuple, got)) == rising_by_hand([(t and t.date(), x) for t, x in rows if x is not None])
+    assert any(r.topic == "kilo lima mike" for r in got)
+
+
 def test_trending_topic_examples(spark, root):
     assert_same_rows(context.trending_topic_examples(spark, root), root, context.TOP_TOPIC_EXAMPLES_SQL)
 

@@ -15,6 +15,7 @@ posts and quarantine come from the same single parse.
 from __future__ import annotations
 
 import logging
+from collections.abc import Mapping
 from dataclasses import dataclass, replace
 
 from pyspark.errors import AnalysisException
@@ -125,10 +126,11 @@ def whole_record(lines: DataFrame, schema: str, admitted: Column | None = None)
     return lines.withColumn("_records", records).select(*lines.columns, F.inline(one)).drop("_line")
 
 
-def classify_feed_lines(lines: DataFrame, spec: FeedSpec) -> DataFrame:
+def classify_feed_lines(lines: DataFrame, spec: FeedSpec, more: Mapping[str, str] | None = None) -> DataFrame:
     """Every line with either its post fields (reason null) or the first failing test.
 
-    Only admitted lines are parsed, once each.
+    Only admitted lines are parsed, once each. ``more`` adds columns: SQL expressions, by name,
+    over the fields that the feed's ``parse_schema`` declares.
     """
     screened = lines.select(
         F.lit(spec.name).alias("feed"), "file_name", "line_no", "value", spec.screen(F.col("value")).alias("_pre")
@@ -154,6 +156,7 @@ def classify_feed_lines(lines: DataFrame, spec: FeedSpec) -> DataFrame:
         text.alias("text"),
         field("user")["id"].try_cast("bigint").alias("user_id"),
         field("user")["screen_name"].alias("screen_name"),
+        *[F.expr(sql).alias(name) for name, sql in (more or {}).items()],
     )
 
 
