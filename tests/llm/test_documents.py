@@ -223,6 +223,42 @@ def test_language_model(docs, plain, empty):
     assert language_model.score_texts(empty, F.lit(True)).count() == 0
 
 
+@pytest.mark.parametrize("frequent", [3, 1 << 17])
+def test_words_come_from_their_counts_or_the_trie(docs, plain, monkeypatch, frequent):
+    monkeypatch.setattr(language_model, "FREQUENT_WORDS", frequent)
+    training = F.col("doc_id") % 3 != 0
+    model = language_model.learn_contexts(docs.where(training).select("text"))
+    counts = Counter(w.lower() for i, t in plain.items() if i % 3 for w in [*words(t), ""])
+    chance = 10.0 ** model.log[:, model.symbol].astype(float)
+    white = [9, 10, 11, 12, 13, 32]
+    for r in language_model.score_texts(docs, training).collect():
+        data = (plain[r.doc_id] or "").encode()
+        state, states = 0, []
+        for byte in bytes(language_model.ORDER) + data:
+            states.append(state)
+            state = model.next[state, model.symbol[byte]]
+        states, total, at = states[language_model.ORDER :], 0.0, 0
+        p = [chance[s, byte] for s, byte in zip(states, data, strict=True)]
+        while at < len(data):
+            end = at
+            while end < len(data) and data[end] not in white:
+                end += 1
+            word, spelled = data[at:end].decode(), sum(map(np.log10, p[at : end + 1]))
+            if not word:
+                total += np.log10(p[at])
+            else:
+                letters = [c for c in word if "A" <= c <= "Z"]
+                case = 0 if not letters else 1 if len(letters) == 1 and letters[0] == word[0] else 2 if len(letters) == len(word.encode()) else None
+                lower = "".join(c.lower() if "A" <= c <= "Z" else c for c in word)
+                whole = 0 if case is None else language_model.CASES[case] * counts[lower] / sum(counts.values()) * (1 - chance[states[at], white].sum())
+                if end < len(data):
+                    whole *= p[end] / chance[states[end], white].sum()
+                half = np.log10(language_model.ESCAPE) + spelled
+                total += np.logaddexp(np.log(whole * (1 - language_model.ESCAPE)), half * np.log(10)) / np.log(10) if whole else half
+            at = end + 1
+        assert r.score == pytest.approx(total, rel=1e-4, abs=1e-3)
+
+
 def test_bytes_after_a_context_have_probability_one():
     model = language_model.PartialMatching([{0: {97: 5, 98: 2}}, {97: {98: 2}}])
     per_byte = 10.0 ** model.log[:, model.symbol]

@@ -18,8 +18,8 @@ SLICE_BYTES = 1 << 20
 #: Rows handled at once.
 SLICE_ROWS = 4096
 
-_SEPARATOR = np.zeros(256, bool)
-_SEPARATOR[[0x20, *range(0x09, 0x0E)]] = True
+SEPARATOR = np.zeros(256, bool)
+SEPARATOR[[0x20, *range(0x09, 0x0E)]] = True
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 #: Lower case, and a space for each ASCII character that is neither letter nor digit.
@@ -97,7 +97,7 @@ def split_words(column: pa.Array, lower: bool = False, plain: bool = False) -> W
     own = np.ones(len(data), bool)
     own[offsets[1:] + np.arange(n)] = False
     data[own] = _PLAIN[raw] if plain else _LOWER[raw] if lower else raw
-    space = _SEPARATOR[data]
+    space = SEPARATOR[data]
     before = np.concatenate([[True], space[:-1]])
     begins, ends = np.flatnonzero(~space & before), np.flatnonzero(space & ~before)
     kept = ~space
