@@ -1,5 +1,7 @@
 """Sketch jobs within their error bounds; copy-finding jobs against exact results."""
 
+import datetime as dt
+
 import pytest
 
 from tests.conftest import assert_same_rows, duck
@@ -156,3 +158,10 @@ def test_hourly_sketches_roll_up_to_days(spark, sf0001):
         exact, occ_exact = want[k]
         assert occ == occ_exact
         assert abs(est - exact) <= 0.1 * exact + 1
+
+
+def test_near_duplicates_send_no_table_to_all_tasks(spark, tmp_path):
+    rows = [(i, f"word{i} alpha beta gamma delta epsilon", dt.datetime(2024, 1, 1)) for i in range(50)]
+    spark.createDataFrame(rows, "post_id BIGINT, text STRING, ingested_at TIMESTAMP").write.parquet(str(tmp_path / "post_log.parquet"))
+    pairs = S.near_duplicate_post_pairs(spark, str(tmp_path))
+    assert "Broadcast" not in pairs._jdf.queryExecution().executedPlan().toString()

@@ -1,28 +1,5 @@
 """Intermediate tables in the folder that all executors share."""
 
-from __future__ import annotations
+from topicflow.workspace import saved
 
-from pyspark.sql import DataFrame
-
-from topicflow.workspace import fresh_folder
-
-#: Makes Spark delete the shuffle files of a query when it ends.
-_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-
-
-def saved(df: DataFrame, label: str) -> DataFrame:
-    """Write a table once and read it from there.
-
-    This cuts the lineage and survives lost executors, like a checkpoint, but is compressed and
-    tells Spark the size of the table, so that it can choose how to join it. Once the table is
-    written, the shuffle files behind it go, so a job of many steps needs the disk of one.
-    """
-    spark = df.sparkSession
-    path = fresh_folder(spark, label)
-    before = spark.conf.get(_CLEANUP, None)
-    spark.conf.set(_CLEANUP, "true")
-    try:
-        df.write.option("compression", "zstd").parquet(path)
-    finally:
-        spark.conf.unset(_CLEANUP) if before is None else spark.conf.set(_CLEANUP, before)
-    return spark.read.schema(df.schema).parquet(path)
+__all__ = ["saved"]
