@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
 
-from topicflow.llm.credentials import KINDS, SCOPE, find_credentials, plain_findings, weak_parts
+from topicflow.llm.credentials import KINDS, SCOPE, documents_with_credentials, find_credentials, plain_findings, weak_parts
 
 SCHEMA = "doc_id BIGINT, text STRING, row STRING, plain STRING"
 
@@ -51,3 +52,13 @@ def test_examples(spark):
     texts = ["user=alice " + "x" * SCOPE + " pwd=hunter2", "user=alice pwd=hunter2", "pwd=hunter2 alone", "https://db.example.org user=alice", "https://db.example.org user=alice pwd=hunter2"]
     got = {r.doc_id: [KINDS[x.kind] for x in r.linked] for r in find_credentials(spark.createDataFrame(list(enumerate(texts)), "doc_id INT, text STRING")).collect()}
     assert got == {0: [], 1: ["identifier", "secret"], 2: [], 3: [], 4: ["endpoint", "identifier", "secret"]}
+
+
+def test_findings_are_counted_by_kind_in_any_order(spark, tmp_path):
+    spans = ["0af3" * 8, "AKIA" + "QZ7" * 6, "password=longenough123", "0af3" * 4]
+    texts = [None, " ".join(spans), " ".join(reversed(spans)), " ".join(spans[:1] * 3)]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id BIGINT, text STRING").write.parquet(str(tmp_path / "documents.parquet"))
+    got = {r.doc_id: (r.n_assign, r.n_access, r.n_hex, r.base_sha256) for r in documents_with_credentials(spark, str(tmp_path)).collect()}
+    listed = [",".join(f"{KINDS[k]}:{start}:{end}" for start, k, end in plain_findings(t or "")) for t in texts]
+    counts = [(0, 0, 0), (1, 1, 2), (1, 1, 2), (0, 0, 3)]
+    assert got == {i: (*n, hashlib.sha256(x.encode()).hexdigest()) for i, (n, x) in enumerate(zip(counts, listed, strict=True))}

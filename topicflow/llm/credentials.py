@@ -141,5 +141,5 @@ def _listed(spans: Column) -> Column:
 def documents_with_credentials(spark, sf_dir: str) -> DataFrame:
     """Counts and places of the secrets in each document."""
     found = find_credentials(spark.read.parquet(f"{sf_dir}/documents.parquet"))
-    counts = [F.size(F.filter("plain", lambda x, k=k: x["kind"] == k)).cast("long").alias(f"n_{KINDS[k]}") for k in range(3)]
+    counts = [F.expr(f"size(filter(plain, x -> x.kind = {k}))").cast("long").alias(f"n_{KINDS[k]}") for k in range(3)]
     return found.select("doc_id", *counts, F.sha2(_listed(F.col("plain")), 256).alias("base_sha256"), _listed(F.sort_array(F.concat("plain", "linked"))).alias("spans"))
