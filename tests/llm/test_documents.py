@@ -343,3 +343,10 @@ def test_standard_notices_and_tags():
         "Released under the GPL.\n" + "Some other text. " * 50 + "\nVersion 2.0\n": ["GPL"],
     }
     assert {text: [x[0] for x in licences.stated_licences(text)] for text in expected} == expected
+
+
+def test_toxic_words_are_learnt_from_all_labels(spark):
+    # Ten made-up words, each in three of very many documents.
+    docs = spark.range(400_000).selectExpr("id AS doc_id", "if(id < 30, concat(char(97 + id % 10), 'zorpuk'), 'fine day') AS text", "int(id < 30) AS toxic")
+    model = toxicity.learn_toxicity(docs.select("doc_id", "text"), docs.select("doc_id", "toxic"))
+    assert all(f"{letter}zorpuk" in model.shares for letter in "abcdefghij")

@@ -11,7 +11,8 @@ Restored words are scored by what labelled documents show: for each word and eac
 of four to six letters, the share of toxic ones among the documents that have it. A document's
 score is that of its most telling word. A null or empty text has no word and gets the lowest score.
 
-The labelled sample has ``SAMPLE_ROWS`` rows at most, chosen by a hash of their ids.
+All labelled documents count. Words that joined ones are parted into must be in one of
+``PARTING_SHARE`` labelled documents, so that the list sent to the tasks stays small.
 """
 
 from __future__ import annotations
@@ -28,9 +29,10 @@ from pyspark.sql import functions as F
 from topicflow.llm.tables import saved
 from topicflow.llm.words import slices, split_words, spread
 
-SAMPLE_ROWS = 200_000
-#: Files that the sample is written to, so that many tasks can learn from it.
-SAMPLE_FILES = 64
+#: Files that the labelled documents are written to, at least, and documents in one; so many tasks can learn from them.
+FEWEST_FILES, FILE_DOCUMENTS = 64, 10_000
+#: A known word is in one labelled document of so many.
+PARTING_SHARE = 1 << 17
 #: Labelled documents that must have a word or beginning before it can count.
 FEWEST_DOCUMENTS = 3
 #: Weight of the overall share of toxic documents against a word's own, in documents.
@@ -248,17 +250,18 @@ class ToxicityModel:
 def learn_toxicity(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text", toxic: str = "toxic") -> ToxicityModel:
     """Learn from labelled documents; ``toxic`` is 1 for toxic ones and 0 for others."""
     labels = labels.select(F.col(doc_id).alias("doc_id"), F.col(toxic).cast("int").alias("toxic")).where("doc_id is not null and toxic in (0, 1)")
-    labels = labels.orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_ROWS)
-    sample = saved(docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")).join(labels, "doc_id").repartition(SAMPLE_FILES, "doc_id"), "labelled").select(F.lit(0).alias("unused"), "text", "toxic")
+    files = max(FEWEST_FILES, labels.count() // FILE_DOCUMENTS)
+    labelled = saved(docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")).join(labels, "doc_id").repartition(files, "doc_id"), "labelled").select(F.lit(0).alias("unused"), "text", "toxic")
 
-    grams = sample.mapInArrow(_count_trigrams, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n")).collect()
+    grams = labelled.mapInArrow(_count_trigrams, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n")).collect()
     decoder = Decoder({"".join(chr(r.gram >> shift & 0x1FFFFF) for shift in (42, 21, 0)): r.n for r in grams})
 
-    clean_docs, toxic_docs = sample.agg(F.count_if(F.col("toxic") == 0), F.count_if(F.col("toxic") == 1)).first()
+    clean_docs, toxic_docs = labelled.agg(F.count_if(F.col("toxic") == 0), F.count_if(F.col("toxic") == 1)).first()
     prior = (toxic_docs + 0.5) / (clean_docs + toxic_docs + 1)
-    counts = sample.mapInArrow(_count_features(decoder), "feature string, clean long, toxic long").groupBy("feature").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
+    counts = labelled.mapInArrow(_count_features(decoder), "feature string, clean long, toxic long").groupBy("feature").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
     counts = saved(counts.where(f"clean + toxic >= {FEWEST_DOCUMENTS}"), "features")
     known = counts.where(r"feature rlike '^\\p{L}+$'").select("feature", (F.col("clean") + F.col("toxic")).alias("n"))
+    known = known.where(F.col("n") * PARTING_SHARE >= clean_docs + toxic_docs)
     decoder.know({r.feature: r.n for r in known.collect()})
     # With so many features some look telling by chance; the likelihood ratio must make up for their number.
     n, own = F.col("clean") + F.col("toxic"), F.col("toxic") / (F.col("clean") + F.col("toxic"))
