@@ -350,3 +350,9 @@ def test_toxic_words_are_learnt_from_all_labels(spark):
     docs = spark.range(400_000).selectExpr("id AS doc_id", "if(id < 30, concat(char(97 + id % 10), 'zorpuk'), 'fine day') AS text", "int(id < 30) AS toxic")
     model = toxicity.learn_toxicity(docs.select("doc_id", "text"), docs.select("doc_id", "toxic"))
     assert all(f"{letter}zorpuk" in model.shares for letter in "abcdefghij")
+
+
+def test_similar_documents_send_no_table_to_all_tasks(spark):
+    docs = spark.createDataFrame([(i, f"{i % 7} " + "one two three four five six seven eight") for i in range(50)], "doc_id LONG, text STRING")
+    found = similar_documents.similar_components(docs)
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
