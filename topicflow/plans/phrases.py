@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from topicflow.functions.text import stop_list_sql as spark_stop_list
@@ -16,7 +16,7 @@ from topicflow.operators.ranking import top_n
 from topicflow.plans.feeds import union_feeds
 from topicflow.plans.sqltext import stop_list_sql, tokens_sql
 from topicflow.sources.tables import read_table
-from topicflow.workspace import materialize
+from topicflow.workspace import materialize, saved
 
 
 def passage_of(tokens: str = "tokens") -> Column:
@@ -35,16 +35,18 @@ def growing_phrases(passages: DataFrame, min_count: int) -> Iterator[tuple[int,
     each round looks at fewer places.
     """
     words = passages.select(*passage_key(), "n", F.posexplode(F.split("passage", " ")).alias("at", "phrase"))
-    places, size = materialize(words), 1
+    places, size = words, 1
+    following = Window.partitionBy("a", "b").orderBy("at")
     while True:
         size += 1
-        after = places.select("a", "b", (F.col("at") - 1).alias("at"), F.substring_index("phrase", " ", -1).alias("word"))
-        longer = places.join(after, ["a", "b", "at"]).withColumn("phrase", F.concat_ws(" ", "phrase", "word")).drop("word")
-        counts = materialize(longer.groupBy("phrase").agg(F.sum("n").alias("count")).where(F.col("count") >= min_count))
+        word = F.lead(F.substring_index("phrase", " ", -1)).over(following)
+        after = places.select("*", F.lead("at").over(following).alias("next"), word.alias("word")).where("next = at + 1")
+        longer = saved(after.select("a", "b", "at", "n", F.concat_ws(" ", "phrase", "word").alias("phrase")), "longer-phrases")
+        counts = saved(longer.groupBy("phrase").agg(F.sum("n").alias("count")).where(F.col("count") >= min_count), "phrase-counts")
         if counts.isEmpty():
             yield size, counts, places.limit(0)
             return
-        places = materialize(longer.join(counts.select("phrase"), "phrase"))
+        places = saved(longer.join(counts.select("phrase"), "phrase"), "phrase-places")
         yield size, counts, places
 
 
