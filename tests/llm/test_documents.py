@@ -278,6 +278,20 @@ def test_disguised_words_are_restored(spark, empty):
     assert toxicity.score_toxicity(empty, model).count() == 0
 
 
+def test_labelled_texts_are_shuffled_once_and_never_broadcast(spark, monkeypatch):
+    plans = []
+
+    def noted(df, label):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return saved(df, label)
+
+    saved = toxicity.saved
+    monkeypatch.setattr(toxicity, "saved", noted)
+    docs = spark.createDataFrame([(i, "some words") for i in range(20)], "doc_id BIGINT, text STRING")
+    toxicity.learn_toxicity(docs, docs.select("doc_id", (F.col("doc_id") % 2).cast("int").alias("toxic")))
+    assert "Broadcast" not in plans[0] and plans[0].count("Exchange hashpartitioning") == 2
+
+
 def test_each_word_of_a_joined_or_stretched_run_is_scored():
     # made-up counts and made-up insults
     plain = ["you", "are", "a", "grobnit", "house", "plass"]

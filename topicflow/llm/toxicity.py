@@ -251,7 +251,9 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", t
     """Learn from labelled documents; ``toxic`` is 1 for toxic ones and 0 for others."""
     labels = labels.select(F.col(doc_id).alias("doc_id"), F.col(toxic).cast("int").alias("toxic")).where("doc_id is not null and toxic in (0, 1)")
     files = max(FEWEST_FILES, labels.count() // FILE_DOCUMENTS)
-    labelled = saved(docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")).join(labels, "doc_id").repartition(files, "doc_id"), "labelled").select(F.lit(0).alias("unused"), "text", "toxic")
+    # Both sides are dealt by id into as many parts as there will be files, so each text is shuffled once.
+    texts = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")).repartition(files, "doc_id")
+    labelled = saved(texts.join(labels.repartition(files, "doc_id").hint("merge"), "doc_id"), "labelled").select(F.lit(0).alias("unused"), "text", "toxic")
 
     grams = labelled.mapInArrow(_count_trigrams, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n")).collect()
     decoder = Decoder({"".join(chr(r.gram >> shift & 0x1FFFFF) for shift in (42, 21, 0)): r.n for r in grams})
