@@ -1,5 +1,8 @@
 """Daily trend jobs against DuckDB SQL stating their results, on regular and odd tables."""
 
+import datetime as dt
+import re
+
 import pytest
 
 from tests.conftest import assert_same_rows
@@ -41,3 +44,19 @@ def root(request):
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_daily_job_matches_sql(spark, root, job, sql):
     assert_same_rows(job(spark, root), root, sql)
+
+
+def test_group_trends_join_texts_not_topics_in_tasks_that_grow(spark, tmp_path, monkeypatch):
+    # made-up posts: one author in two groups writes most of them
+    day = dt.datetime(2020, 1, 1, tzinfo=dt.timezone.utc)
+    posts = [(1 if i % 10 else 2, day + dt.timedelta(minutes=i), "harbour lantern") for i in range(40)] + [(3, day, "harbour"), (1, None, "harbour")]
+    spark.createDataFrame(posts, "user_id BIGINT, created_at TIMESTAMP, text STRING").write.parquet(f"{tmp_path}/post_log.parquet")
+    spark.createDataFrame([(7, 1), (7, 1), (8, 1), (8, 2)], "group_id BIGINT, user_id BIGINT").write.parquet(f"{tmp_path}/group_members.parquet")
+    monkeypatch.setattr(D, "TASK_POSTS", 2, raising=False)
+    trends = D.trends_by_user_group(spark, str(tmp_path))
+    plan = trends._jdf.queryExecution().executedPlan().toString()
+    # Plans are printed from the last step to the first.
+    assert plan.index("Generate explode(filter") < plan.index("SortMergeJoin")
+    assert re.search(r"hashpartitioning\(user_id#\d+L, share#\d+, 21\)", plan)
+    found = sorted((r.group_id, r.rank, r.topic, r["count"]) for r in trends.collect())
+    assert found == [(7, 1, "harbour", 36), (7, 2, "lantern", 36), (8, 1, "harbour", 40), (8, 2, "lantern", 40)]

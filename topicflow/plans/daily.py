@@ -209,6 +209,8 @@ def late_rows_restatement(spark: SparkSession, root: str, n: int = 5) -> DataFra
 
 
 HEAVY_SHARE = 0.02
+#: Posts whose topics one task counts for user groups, and tasks that one author's posts are dealt to.
+TASK_POSTS, AUTHOR_SHARES = 100_000, 8
 
 
 def trending_without_heavy_posters(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
@@ -283,9 +285,20 @@ def trends_by_time_zone(spark: SparkSession, root: str, n: int = 3) -> DataFrame
 
 
 def trends_by_user_group(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
-    """Top topics per day within each user group; a user counts in full in each of their groups."""
-    members = read_table(spark, root, "group_members", ["group_id", "user_id"]).distinct()
-    counts = _user_topic_day(spark, root).join(members, "user_id").groupBy("day", "group_id", "topic").agg(F.sum("c").alias("count"))
+    """Top topics per day within each user group; a user counts in full in each of their groups.
+
+    Posts meet their authors' groups before they are cut into topics, as a text is much smaller than
+    its topics. The number of tasks grows with the posts, so that each task's counts stay small, and
+    a prolific account's posts are dealt to several tasks.
+    """
+    members = read_table(spark, root, "group_members", ["group_id", "user_id"]).groupBy("user_id").agg(F.collect_set("group_id").alias("groups"))
+    members = members.withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(AUTHOR_SHARES - 1))))
+    posts = read_table(spark, root, "post_log", ["created_at", "user_id", "text"]).where(F.col("created_at").isNotNull())
+    tasks = posts.count() // TASK_POSTS + 1
+    posts = posts.withColumn("share", F.pmod(F.xxhash64("created_at", "text"), F.lit(AUTHOR_SHARES)).cast("int")).repartition(tasks, "user_id", "share")
+    grouped = posts.join(members.repartition(tasks, "user_id", "share").hint("merge"), ["user_id", "share"])
+    topics = extract_topics(grouped.select(utc_date("created_at").alias("day"), "groups", "text"))
+    counts = topics.select("day", F.explode("groups").alias("group_id"), "topic").groupBy("day", "group_id", "topic").agg(F.count(F.lit(1)).alias("count"))
     return _rank_daily(counts, n, "count", group=("day", "group_id")).select("day", "group_id", "rank", "topic", "count")
 
 
