@@ -3,6 +3,7 @@
 import pytest
 
 from tests.conftest import assert_same_rows, duck
+from topicflow.operators import graph
 from topicflow.operators.graph import connected_components, follow_to_root, pagerank
 from topicflow.plans import graph as G
 
@@ -68,6 +69,24 @@ def test_pagerank_dangling_mass(spark):
     assert max(abs(got[k] - want[k]) for k in want) < 1e-9
 
 
+def test_pagerank_writes_once_for_several_rounds(spark, monkeypatch):
+    # a made-up graph: four nodes that lead to each other, one that leads to many, and one without an id
+    edges = [(a, b, a + b) for a in range(1, 5) for b in range(1, 5) if a != b] + [(5, k, k) for k in range(1, 12) if k != 5] + [(1, 5, 1)]
+    ids = range(1, 14)
+    writes = []
+    for name in ("_ckpt", "saved"):
+        write = getattr(graph, name)
+        monkeypatch.setattr(graph, name, lambda *args, write=write: writes.append(1) or write(*args))
+    monkeypatch.setattr(graph, "EDGES_PER_LIST", 2, raising=False)
+    nodes = spark.createDataFrame([(i,) for i in [*ids, None]], "id BIGINT")
+    got = dict(pagerank(spark, nodes, spark.createDataFrame(edges, "src BIGINT, dst BIGINT, w BIGINT")).collect())
+    want = _pagerank_brute({*ids, 0}, edges)
+    want[None] = want.pop(0)
+    assert set(got) == set(want)
+    assert max(abs(got[k] - want[k]) for k in want) < 1e-9
+    assert len(writes) <= 10
+
+
 def _walk_brute(parent, present):
     out = {}
     for p, r in parent.items():

@@ -1,8 +1,8 @@
 """Iterative graph algorithms expressed as DataFrame joins and aggregates.
 
-Each round is one or two shuffles over the edge list; after every round the state is
-written to the session's checkpoint folder, which cuts the lineage so a lost executor
-recomputes one round, not the whole history, and the plan does not grow with the rounds.
+Each round is one or two shuffles; after every round, or every few for ``pagerank``, the state
+is written to the session's checkpoint folder, which cuts the lineage so a lost executor
+recomputes those rounds, not the whole history, and the plan does not grow with the rounds.
 Convergence is tested with one small aggregate per round.
 """
 
@@ -16,6 +16,10 @@ from topicflow.workspace import checkpoint_root, saved
 
 #: Parts that the nodes of one label are dealt into when labels are looked up.
 LABEL_PARTS = 16
+#: Rounds of scores that run as one query, between two writes of the state.
+ROUNDS_PER_WRITE = 8
+#: About as many edges of one node are kept in one row.
+EDGES_PER_LIST = 10_000
 
 
 def _ckpt(spark: SparkSession, df: DataFrame) -> DataFrame:
@@ -65,40 +69,53 @@ def pagerank(
 ) -> DataFrame:
     """PageRank fixed point over weighted edges (src, dst, w): (id, score), scores sum to 1.
 
-    Mass of nodes without out-edges is spread evenly over all nodes. Iterates until the L1
-    change of the score vector falls below ``tol``.
+    Mass of nodes without out-edges is spread evenly over all nodes. Every node gets the same
+    share of it, so it only scales the scores: the rounds leave it out, and the sum is brought
+    to 1 at the end. Each round passes on only what the last one added, until that falls below
+    ``tol`` of the sum.
+
+    The edges of a node are kept in lists of bounded size, so a round joins nodes, not edges, and
+    its one shuffle is of sums. The state is written every ``ROUNDS_PER_WRITE`` rounds.
     """
-    n = nodes.count()
-    out = edges.groupBy("src").agg(F.sum("w").alias("out"))
-    norm = _ckpt(spark, edges.join(out, "src").select("src", "dst", (F.col("w") / F.col("out")).alias("p")))
-    has_out = out.select(F.col("src").alias("id"), F.lit(True).alias("has_out"))
-    state = _ckpt(
-        spark,
-        nodes.select("id").distinct().join(has_out, "id", "left").select(
-            "id", F.coalesce("has_out", F.lit(False)).alias("has_out"), F.lit(1.0 / n).alias("score")
-        ),
-    )
-    dangling = state.where(~F.col("has_out")).agg(F.sum("score")).first()[0] or 0.0
-    for _ in range(max_rounds):
-        contrib = norm.join(state.select(F.col("id").alias("src"), "score"), "src").groupBy("dst").agg(
-            F.sum(F.col("score") * F.col("p")).alias("in_mass")
-        )
-        base = (1.0 - damping) / n + damping * dangling / n
-        new = state.join(contrib.withColumnRenamed("dst", "id"), "id", "left").select(
-            "id", "has_out", (F.lit(base) + damping * F.coalesce("in_mass", F.lit(0.0))).alias("score"), F.col("score").alias("old")
-        )
-        new = _ckpt(spark, new)
-        stats = new.agg(
-            F.sum(F.abs(F.col("score") - F.col("old"))).alias("delta"),
-            F.sum(F.when(~F.col("has_out"), F.col("score")).otherwise(0.0)).alias("dangling"),
-        ).first()
-        state = new.drop("old")
-        dangling = stats["dangling"] or 0.0
-        if stats["delta"] < tol:
+    ids = saved(nodes.select("id").distinct(), "nodes")
+    edges = saved(edges.select("src", "dst", "w").where(F.col("src").isNotNull()), "edges")
+    out = edges.groupBy("src").agg(F.sum("w").alias("out"), F.count(F.lit(1)).alias("n"))
+    part = F.pmod(F.hash("dst"), F.ceil(F.col("n") / EDGES_PER_LIST).cast("int"))
+    passed = F.coalesce(F.lit(damping) * F.col("w") / F.col("out"), F.lit(0.0))
+    links = edges.join(out.hint("merge"), "src").select("src", "dst", passed.alias("p"), part.alias("part"))
+    # A link without a share leads each node to itself and keeps what it has.
+    known = ids.where(F.col("id").isNotNull())
+    links = links.unionByName(known.select(F.col("id").alias("src"), F.col("id").alias("dst"), F.lit(None).cast("double").alias("p"), F.lit(0).alias("part")))
+    lists = saved(links.groupBy("src", "part").agg(F.collect_list(F.struct("dst", "p")).alias("links")).drop("part"), "links")
+    state = known.select("id", F.lit(1.0).alias("total"), F.lit(1.0).alias("added"))
+    for _ in range(0, max_rounds, ROUNDS_PER_WRITE):
+        for _ in range(ROUNDS_PER_WRITE):
+            sent = lists.hint("merge").join(state.withColumnRenamed("id", "src"), "src").select("total", "added", F.inline("links"))
+            own = F.col("p").isNull()
+            sent = sent.where(own | (F.col("added") != 0)).select(
+                F.col("dst").alias("id"),
+                F.when(own, F.col("total")).alias("total"),
+                F.when(own, F.col("added")).alias("before"),
+                F.when(own, 0.0).otherwise(F.col("added") * F.col("p")).alias("added"),
+            )
+            sums = sent.groupBy("id").agg(*(F.sum(c).alias(c) for c in ("total", "before", "added")))
+            state = sums.where(F.col("total").isNotNull()).select("id", (F.col("total") + F.col("added")).alias("total"), "before", "added")
+        state = saved(state, "scores")
+        # What is still to come shrinks by much the same share each round, so most of it can be
+        # added at once. The share is the one that leaves the least to add (least squares).
+        shrunk = F.col("before") - F.col("added")
+        fit = state.agg(F.sum(shrunk * F.col("added")).alias("both"), F.sum(shrunk * shrunk).alias("square")).first()
+        ahead = F.lit(fit["both"] / fit["square"] if fit["square"] else 0.0)
+        state = state.select("id", (F.col("total") + ahead * F.col("added")).alias("total"), (F.col("added") - ahead * shrunk).alias("added"))
+        last = state.agg(F.sum(F.abs("added")).alias("added"), F.sum("total").alias("total")).first()
+        if (last["added"] or 0.0) <= tol * (last["total"] or 0.0):
             break
     else:
         raise RuntimeError(f"scores still change by more than {tol} after {max_rounds} rounds")
-    return state.select("id", "score")
+    # Nothing leads to or from a node without an id.
+    scores = state.select("id", "total").unionByName(ids.where(F.col("id").isNull()).select("id", F.lit(1.0).alias("total")))
+    whole = scores.agg(F.sum("total")).first()[0] or 1.0
+    return scores.select("id", (F.col("total") / whole).alias("score"))
 
 
 def follow_to_root(spark: SparkSession, links: DataFrame, max_rounds: int = 64) -> DataFrame:
