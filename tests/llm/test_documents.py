@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import random
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -259,6 +259,28 @@ def test_words_come_from_their_counts_or_the_trie(docs, plain, monkeypatch, freq
         assert r.score == pytest.approx(total, rel=1e-4, abs=1e-3)
 
 
+def test_rare_contexts_count_as_frequent_ones_do(docs, plain, monkeypatch):
+    """The least frequent contexts, against counts of all contexts in plain Python; no word is known."""
+    monkeypatch.setattr(language_model, "ESCAPE", 1 - 1e-15)
+    order, followers = language_model.ORDER, defaultdict(Counter)
+    padded = {i: bytes(order) + (t or "").encode() for i, t in plain.items()}
+    for i, data in padded.items():
+        for at in range(order, len(data) if i % 3 else 0):
+            for k in range(order + 1):
+                followers[data[at - k : at]][data[at]] += 1
+
+    def chance(context: bytes, byte: int) -> float:
+        shorter = chance(context[1:], byte) if context else 1 / 256
+        own = followers.get(context)
+        return (max(own[byte] - 0.5, 0) + len(own) / 2 * shorter) / own.total() if own else shorter
+
+    expected = {i: sum(np.log10(chance(data[at - order : at], data[at])) for at in range(order, len(data))) for i, data in padded.items()}
+    for frequent in (40, 1 << 22):
+        monkeypatch.setattr(language_model, "FREQUENT_GRAMS", frequent)
+        scores = {r.doc_id: r.score for r in language_model.score_texts(docs, F.col("doc_id") % 3 != 0).collect()}
+        assert scores == pytest.approx(expected, rel=1e-4, abs=1e-3)
+
+
 def test_bytes_after_a_context_have_probability_one():
     model = language_model.PartialMatching([{0: {97: 5, 98: 2}}, {97: {98: 2}}])
     per_byte = 10.0 ** model.log[:, model.symbol]
