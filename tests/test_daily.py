@@ -58,5 +58,8 @@ def test_group_trends_join_texts_not_topics_in_tasks_that_grow(spark, tmp_path,
     # Plans are printed from the last step to the first.
     assert plan.index("Generate explode(filter") < plan.index("SortMergeJoin")
     assert re.search(r"hashpartitioning\(user_id#\d+L, share#\d+, 21\)", plan)
+    # Topics are sent once for all groups of their author, and then not again to be counted.
+    assert plan.index("Generate explode(groups") < re.search(r"hashpartitioning\(day#\d+, slice#\d+L, 126\)", plan).start()
+    assert not re.search(r"hashpartitioning\([^)]*topic#", plan)
     found = sorted((r.group_id, r.rank, r.topic, r["count"]) for r in trends.collect())
     assert found == [(7, 1, "harbour", 36), (7, 2, "lantern", 36), (8, 1, "harbour", 40), (8, 2, "lantern", 40)]

trends_by_user_group: send each topic once for all groups of its author

Symptom: the job shuffled 390 MB for 0.05 GB of input, most of it a row per day, group and topic from every task.
Evidence: 314 of the 390 MB were those rows: each topic was repeated for every group of its author before the shuffle, and the tasks' counts hardly overlapped.
Fix: topics are shuffled with the list of their author's groups, by day and a slice of the topics, and repeated for the groups only where they are counted.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1188 -> 1041 s, shuffle 6.27 -> 2.91 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.43 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 304 -> 336 MB; at 6 GB of input CPU 5861 -> 5171 s, shuffle 40.70 -> 25.02 GB, spill 0.01 -> 0.00 GB, read 2.56 -> 2.56 GB, longest task 19 -> 16 s, peak JVM execution memory of a task 891 -> 724 MB; with hot keys, at 1 GB of input CPU 1086 -> 998 s, shuffle 5.62 -> 2.71 GB, spill 0.01 -> 0.00 GB, read 0.43 -> 0.43 GB, longest task 35 -> 16 s, peak JVM execution memory of a task 957 -> 789 MB.

@@ -288,17 +288,23 @@ def trends_by_user_group(spark: SparkSession, root: str, n: int = 5) -> DataFram
     """Top topics per day within each user group; a user counts in full in each of their groups.
 
     Posts meet their authors' groups before they are cut into topics, as a text is much smaller than
-    its topics. The number of tasks grows with the posts, so that each task's counts stay small, and
-    a prolific account's posts are dealt to several tasks.
+    its topics. A topic is sent once with the list of its author's groups and only counted for each
+    of them where all its uses of the day meet. The number of tasks grows with the posts, so that
+    each task's counts stay small, and a prolific account's posts are dealt to several tasks.
     """
     members = read_table(spark, root, "group_members", ["group_id", "user_id"]).groupBy("user_id").agg(F.collect_set("group_id").alias("groups"))
     members = members.withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(AUTHOR_SHARES - 1))))
     posts = read_table(spark, root, "post_log", ["created_at", "user_id", "text"]).where(F.col("created_at").isNotNull())
-    tasks = posts.count() // TASK_POSTS + 1
+    size = posts.agg(F.count("*").alias("posts"), F.count_distinct(utc_date("created_at")).alias("days")).first()
+    tasks = size.posts // TASK_POSTS + 1
     posts = posts.withColumn("share", F.pmod(F.xxhash64("created_at", "text"), F.lit(AUTHOR_SHARES)).cast("int")).repartition(tasks, "user_id", "share")
     grouped = posts.join(members.repartition(tasks, "user_id", "share").hint("merge"), ["user_id", "share"])
     topics = extract_topics(grouped.select(utc_date("created_at").alias("day"), "groups", "text"))
-    counts = topics.select("day", F.explode("groups").alias("group_id"), "topic").groupBy("day", "group_id", "topic").agg(F.count(F.lit(1)).alias("count"))
+    # Each day's topics are dealt in slices: enough to spread a large day, but few, as each sends its best for each group.
+    slices = 2 * tasks * (1 + 8 // max(size.days, 1))
+    topics = topics.withColumn("slice", F.pmod(F.xxhash64("topic"), F.lit(slices))).repartition(6 * tasks, "day", "slice")
+    topics = topics.select("day", "slice", F.explode("groups").alias("group_id"), "topic")
+    counts = topics.groupBy("day", "slice", "group_id", "topic").agg(F.count(F.lit(1)).alias("count"))
     return _rank_daily(counts, n, "count", group=("day", "group_id")).select("day", "group_id", "rank", "topic", "count")
 
 
