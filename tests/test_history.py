@@ -125,6 +125,20 @@ def test_no_word_counts_in_two_topics(spark):
     assert any(r.topic == "kilo lima mike" for r in got)
 
 
+def test_passages_move_once_to_find_their_topics(spark, monkeypatch):
+    first, second = dt.date(2026, 3, 2), dt.date(2026, 3, 3)
+    rows = [(first, "kilo lima mike", 3), (second, "kilo lima", 2), (None, "lima", 1), (second, "mike oscar", 1), (first, "oscar", 4)]
+    written, saved = [], phrases.saved
+    plan = lambda df: df._jdf.queryExecution().executedPlan().toString()
+    monkeypatch.setattr(phrases, "saved", lambda df, label: (written.append((label, plan(df))), saved(df, label))[1])
+    topics = phrases.phrase_topics(spark.createDataFrame(rows, "day DATE, passage STRING, n BIGINT"), 3)
+    pairs = next(p for label, p in written if label == "longer-phrases")
+    assert "Window" not in pairs and "Exchange" not in pairs
+    assert "hashpartitioning(passage" not in plan(topics)
+    got = Counter((r.day, r.n, r.topic) for r in topics.collect())
+    assert got == Counter([(first, 3, "kilo lima mike"), (second, 2, "kilo lima"), (None, 1, "lima"), (second, 1, "mike"), (second, 1, "oscar"), (first, 4, "oscar")])
+
+
 def test_trending_topic_examples(spark, root):
     assert_same_rows(context.trending_topic_examples(spark, root), root, context.TOP_TOPIC_EXAMPLES_SQL)
 

trending_words_and_phrases: move each passage once to find its topics

Symptom: the job shuffled 457 MB for about 0.05 GB of input.
Evidence: 59 MB brought the words of a passage together that were in one row before; 184 MB sent a row per topic with its whole passage, twice, to count it and to find its days; the passages were added up three times over.
Fix: pairs of words are formed within the row, passages are added up once and written, and topics are read where a day's passage meets its phrases.
Effect: at 1 GB of input CPU 958 -> 878 s, shuffle 4.69 -> 1.66 GB, spill 0.00 -> 0.00 GB, read 1.12 -> 1.28 GB, longest task 18 -> 20 s, peak JVM execution memory of a task 302 -> 113 MB; at 6 GB of input CPU 3706 -> 3008 s, shuffle 27.38 -> 10.34 GB, spill 2.56 -> 0.00 GB, read 6.97 -> 7.88 GB, longest task 42 -> 34 s, peak JVM execution memory of a task 1141 -> 336 MB; with hot keys, at 1 GB of input CPU 1021 -> 858 s, shuffle 4.69 -> 1.66 GB, spill 0.00 -> 0.00 GB, read 1.12 -> 1.28 GB, longest task 18 -> 23 s, peak JVM execution memory of a task 302 -> 113 MB.

@@ -34,20 +34,23 @@ def growing_phrases(passages: DataFrame, min_count: int) -> Iterator[tuple[int,
     a round: only where both parts of a longer phrase are frequent can it be frequent itself, so
     each round looks at fewer places.
     """
-    words = passages.select(*passage_key(), "n", F.posexplode(F.split("passage", " ")).alias("at", "phrase"))
-    places, size = words, 1
+    # A passage has all its pairs of words in one row; only longer phrases need places put together.
+    words = passages.select(*passage_key(), "n", F.split("passage", " ").alias("words"))
+    pairs = F.expr("transform(slice(words, 1, size(words) - 1), (word, i) -> concat_ws(' ', word, words[i + 1]))")
+    longer, size = words.select("a", "b", "n", F.posexplode(pairs).alias("at", "phrase")), 2
     following = Window.partitionBy("a", "b").orderBy("at")
     while True:
-        size += 1
-        word = F.lead(F.substring_index("phrase", " ", -1)).over(following)
-        after = places.select("*", F.lead("at").over(following).alias("next"), word.alias("word")).where("next = at + 1")
-        longer = saved(after.select("a", "b", "at", "n", F.concat_ws(" ", "phrase", "word").alias("phrase")), "longer-phrases")
+        longer = saved(longer, "longer-phrases")
         counts = saved(longer.groupBy("phrase").agg(F.sum("n").alias("count")).where(F.col("count") >= min_count), "phrase-counts")
         if counts.isEmpty():
-            yield size, counts, places.limit(0)
+            yield size, counts, longer.limit(0)
             return
         places = saved(longer.join(counts.select("phrase"), "phrase"), "phrase-places")
         yield size, counts, places
+        size += 1
+        word = F.lead(F.substring_index("phrase", " ", -1)).over(following)
+        after = places.select("*", F.lead("at").over(following).alias("next"), word.alias("word")).where("next = at + 1")
+        longer = after.select("a", "b", "at", "n", F.concat_ws(" ", "phrase", "word").alias("phrase"))
 
 
 def passage_key() -> list[Column]:
@@ -84,24 +87,26 @@ _OTHERS = """flatten(transform(array_append(taken, named_struct('at', size(words
         x.at - if(i = 0, 0, taken[greatest(i - 1, 0)].at + taken[greatest(i - 1, 0)].size))))"""
 
 
-def phrase_topics(passages: DataFrame, min_count: int = 20) -> DataFrame:
-    """The topics of each distinct passage of (passage, n): (passage, topic), a row per occurrence.
+def phrase_topics(rows: DataFrame, min_count: int = 20) -> DataFrame:
+    """The topics of the passages in (passage, n, other columns): a row per occurrence with n and the others.
 
     Words that mostly occur together are one topic: a phrase counts as fixed if it occurs at least
     ``min_count`` times and at least half as often as the rarest of its words. Where several start
     at one word, the longest is taken, and no word belongs to two topics.
     """
-    totals = passages.select("n", F.explode(F.split("passage", " ")).alias("word")).groupBy("word").agg(F.sum("n").alias("total"))
+    passages = saved(rows.groupBy("passage").agg(F.sum("n").alias("n")), "passages")
+    totals = saved(passages.select("n", F.explode(F.split("passage", " ")).alias("word")).groupBy("word").agg(F.sum("n").alias("total")), "word-totals")
     fixed = []
     for size, counts, places in growing_phrases(passages.where(F.col("passage").contains(" ")), min_count):
         words = counts.select("phrase", "count", F.explode(F.split("phrase", " ")).alias("word")).join(totals, "word")
         often = words.groupBy("phrase", "count").agg(F.min("total").alias("rarest")).where(F.col("count") * 2 >= F.col("rarest"))
         fixed.append(places.join(often.select("phrase"), "phrase").select("a", "b", "at", F.lit(size).alias("size")))
-    longest = reduce(DataFrame.unionByName, fixed).groupBy("a", "b", "at").agg(F.max("size").alias("size"))
+    # All steps from here on need a passage's rows together, so they move once.
+    longest = reduce(DataFrame.unionByName, fixed).repartition("a", "b").groupBy("a", "b", "at").agg(F.max("size").alias("size"))
     starts = longest.groupBy("a", "b").agg(F.collect_list(F.struct("at", "size")).alias("starts"))
-    read = passages.select("passage", *passage_key()).join(starts, ["a", "b"], "left").withColumn("words", F.split("passage", " "))
+    read = rows.select("*", *passage_key()).join(starts, ["a", "b"], "left").withColumn("words", F.split("passage", " "))
     taken = read.withColumn("starts", F.coalesce("starts", F.expr("cast(array() as array<struct<at: int, size: int>>)"))).withColumn("taken", F.expr(_TAKEN))
-    return taken.select("passage", F.explode(F.concat(F.expr(_PHRASES), F.expr(_OTHERS))).alias("topic"))
+    return taken.select(*(c for c in rows.columns if c != "passage"), F.explode(F.concat(F.expr(_PHRASES), F.expr(_OTHERS))).alias("topic"))
 
 
 def rising_words_and_phrases(posts: DataFrame, n: int = 5, min_count: int = 20) -> DataFrame:
@@ -112,9 +117,7 @@ def rising_words_and_phrases(posts: DataFrame, n: int = 5, min_count: int = 20)
     rows = posts.select(utc_date("created_at").alias("day"), token_array("text").alias("tokens")).select("day", passage_of().alias("passage"))
     rows = rows.select("day", F.trim("passage").alias("passage")).where("passage != ''")
     dated = materialize(rows.groupBy("day", "passage").agg(F.count("*").alias("n")))
-    topics = phrase_topics(dated.groupBy("passage").agg(F.sum("n").alias("n")), min_count)
-    topics = topics.groupBy("passage", "topic").agg(F.count("*").alias("times"))
-    daily = dated.where("day is not null").join(topics, "passage").groupBy("day", "topic").agg(F.sum(F.col("n") * F.col("times")).alias("count"))
+    daily = phrase_topics(dated, min_count).where("day is not null").groupBy("day", "topic").agg(F.sum("n").alias("count"))
     rising = previous_day_counts(materialize(daily)).withColumn("slope", F.col("count") - F.col("previous"))
     return top_n(rising, ["day"], by_desc("slope", "topic"), n).select("day", "rank", "topic", "count", "slope")
 
