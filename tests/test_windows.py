@@ -1,5 +1,9 @@
 """Windowed topic jobs against DuckDB SQL stating their results, on regular and odd tables."""
 
+import datetime as dt
+import re
+from collections import Counter
+
 import pytest
 
 from tests.conftest import assert_same_rows
@@ -31,6 +35,33 @@ def test_trending_topics_by_duration(spark, root):
     assert_same_rows(W.trending_topics_by_duration(spark, root), root, W.TOP_TOPIC_PER_DURATION_SQL)
 
 
+def test_durations_are_counted_in_tasks_that_grow_with_the_posts(spark, tmp_path, monkeypatch):
+    # made-up posts, some before 1970, some repeated, without a time or without a text
+    start = dt.datetime(1969, 12, 31, 23, 58, tzinfo=dt.timezone.utc)
+    posts = [(i, start + dt.timedelta(seconds=i * i % 301), ("harbour lantern", "lantern", "kettle kettle")[i % 3]) for i in range(60)] * 2
+    posts += [(90, None, "harbour"), (91, start, None)]
+    spark.createDataFrame(posts, "post_id BIGINT, created_at TIMESTAMP, text STRING").write.parquet(f"{tmp_path}/post_log.parquet")
+    monkeypatch.setattr(W, "TASK_POSTS", 11, raising=False)
+    durations = (("7 seconds", 7), ("1 minute", 60))
+    top = W.trending_topics_by_duration(spark, str(tmp_path), durations)
+    plan = top._jdf.queryExecution().executedPlan().toString()
+    # Plans are printed from the last step to the first: occurrences move before they are fanned out, and aren't counted twice.
+    assert plan.index("Generate posexplode(") < re.search(r"hashpartitioning\(period#\d+L, slice#\d+L, 72\)", plan).start()
+    assert not re.search(r"hashpartitioning\([^)]*topic#", plan)
+    counts = Counter()
+    for label, width in durations:
+        for _, at, text in posts:
+            if at and text:
+                second = int(at.timestamp()) // width * width
+                counts.update((label, second, second + width, topic) for topic in text.split())
+    best = {}
+    for (label, begin, end, topic), n in counts.items():
+        best[label, begin, end] = min(best.get((label, begin, end), (0, "")), (-n, topic))
+    seconds = lambda t: int(t.replace(tzinfo=dt.timezone.utc).timestamp())
+    found = {(r.duration, seconds(r.window_start), seconds(r.window_end)): (-r["count"], r.topic) for r in top.collect()}
+    assert found == best
+
+
 def test_sliding_window_trends(spark, root):
     assert_same_rows(W.sliding_window_trends(spark, root), root, W.SLIDING_DAY_TOP5_SQL)
 

trending_topics_by_duration: count each topic's occurrences where they meet

Symptom: the job spilled to disk once its tasks read many posts.
Evidence: each reading task held a count for nearly every topic, window and duration, since short windows hardly repeat a topic. 2.7 million posts with 2.4 GB of memory: 509 MB spilled.
Fix: occurrences are moved once, by a period that holds whole windows of every duration and a slice of the topics, and are fanned out and counted there, in tasks that grow in number with the posts.
Effect: at 1 GB of input CPU 832 -> 606 s, shuffle 2.09 -> 0.95 GB, spill 0.94 -> 0.00 GB, read 0.36 -> 0.41 GB, longest task 58 -> 25 s, peak JVM execution memory of a task 1007 -> 503 MB; at 6 GB of input CPU 4056 -> 2420 s, shuffle 10.93 -> 4.92 GB, spill 7.82 -> 3.87 GB, read 2.18 -> 2.45 GB, longest task 101 -> 47 s, peak JVM execution memory of a task 1577 -> 872 MB; with hot keys, at 1 GB of input CPU 699 -> 602 s, shuffle 2.08 -> 0.95 GB, spill 0.94 -> 0.00 GB, read 0.36 -> 0.41 GB, longest task 48 -> 26 s, peak JVM execution memory of a task 1007 -> 503 MB.

@@ -1,7 +1,7 @@
 """From post texts to tokens and topics.
 
-All three operators keep every other input column, so callers can carry ids and times
-through. None of them shuffles: they are projections and generators over each row.
+All operators keep every other input column, so callers can carry ids and times through.
+Only ``deal_topics`` shuffles: the others are projections and generators over each row.
 """
 
 from __future__ import annotations
@@ -35,6 +35,17 @@ def tokenize_posts(
     )
 
 
+def deal_topics(topics: DataFrame, period: str, periods: int, tasks: int) -> DataFrame:
+    """Bring each topic's occurrences of one period (of about ``periods``) together, to count them in one go.
+
+    Each period's topics are dealt in slices: enough to spread a large period over many tasks, but
+    few, as each slice later sends its own best topics. Group by ``period`` and ``slice`` first of
+    all. ``tasks`` is to grow with the posts, so that no task counts many topics.
+    """
+    slices = 2 * tasks * (1 + 8 // max(periods, 1))
+    return topics.withColumn("slice", F.pmod(F.xxhash64("topic"), F.lit(slices))).repartition(6 * tasks, period, "slice")
+
+
 def extract_topics(
     df: DataFrame,
     text_col: str = "text",

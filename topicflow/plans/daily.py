@@ -15,7 +15,7 @@ from topicflow.functions.text import stop_list_sql as spark_stop_list
 from topicflow.functions.time import day_start, utc_date, utc_hour
 from topicflow.operators.daily import by_desc, daily_topic_counts, fan_out_days, previous_day_counts, shift_days
 from topicflow.operators.ranking import top_n
-from topicflow.operators.topics import extract_topics
+from topicflow.operators.topics import deal_topics, extract_topics
 from topicflow.plans.sqltext import stop_list_sql, tokens_sql, topic_rows_sql, utc, utc_day
 from topicflow.sources.tables import read_table
 from topicflow.workspace import materialize
@@ -300,10 +300,7 @@ def trends_by_user_group(spark: SparkSession, root: str, n: int = 5) -> DataFram
     posts = posts.withColumn("share", F.pmod(F.xxhash64("created_at", "text"), F.lit(AUTHOR_SHARES)).cast("int")).repartition(tasks, "user_id", "share")
     grouped = posts.join(members.repartition(tasks, "user_id", "share").hint("merge"), ["user_id", "share"])
     topics = extract_topics(grouped.select(utc_date("created_at").alias("day"), "groups", "text"))
-    # Each day's topics are dealt in slices: enough to spread a large day, but few, as each sends its best for each group.
-    slices = 2 * tasks * (1 + 8 // max(size.days, 1))
-    topics = topics.withColumn("slice", F.pmod(F.xxhash64("topic"), F.lit(slices))).repartition(6 * tasks, "day", "slice")
-    topics = topics.select("day", "slice", F.explode("groups").alias("group_id"), "topic")
+    topics = deal_topics(topics, "day", size.days, tasks).select("day", "slice", F.explode("groups").alias("group_id"), "topic")
     counts = topics.groupBy("day", "slice", "group_id", "topic").agg(F.count(F.lit(1)).alias("count"))
     return _rank_daily(counts, n, "count", group=("day", "group_id")).select("day", "group_id", "rank", "topic", "count")
 

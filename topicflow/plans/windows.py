@@ -7,11 +7,13 @@ combined map-side before the shuffle; ranking then ships at most N rows per wind
 
 from __future__ import annotations
 
+from math import lcm
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicflow.operators.ranking import check_n, nest_ranked, top_n
-from topicflow.operators.topics import extract_topics
+from topicflow.operators.topics import deal_topics, extract_topics
 from topicflow.operators.windows import count_window_topics as count_topics
 from topicflow.operators.windows import tumbling_windows
 from topicflow.plans.sqltext import topic_rows_sql, utc
@@ -80,32 +82,32 @@ def sort_windows_latest_first(spark: SparkSession, root: str) -> DataFrame:
 # The durations listed cover every unit the report accepts (seconds to days; weeks are
 # covered by weekly_trending_topics), with their lengths in seconds.
 DURATIONS = (("30 seconds", 30), ("15 minutes", 15 * 60), ("6 hours", 6 * 3600), ("2 days", 2 * 86400))
+#: Posts for each of which a share of tasks is added that count topics for several durations.
+TASK_POSTS = 100_000
 
 
 def trending_topics_by_duration(spark: SparkSession, root: str, durations: tuple = DURATIONS) -> DataFrame:
     """The single top topic per window for several window lengths at once.
 
-    Each topic row is fanned out to its window of every length in one generator, with
-    epoch-aligned bounds computed arithmetically, so texts are read and tokenized once for
-    all durations.
+    A topic's occurrences are brought together first, by a period that holds whole windows of every
+    length, and only then fanned out to their windows, with epoch-aligned bounds computed
+    arithmetically. So texts are read and tokenized once for all durations, each occurrence moves
+    once, and each task holds the counts of a bounded number of posts.
     """
-    topics = archive_topics(spark, root).select("created_at", "topic").where(F.col("created_at").isNotNull())
+    times = read_table(spark, root, "post_log", ["created_at"]).where(F.col("created_at").isNotNull())
     us = F.unix_micros("created_at")
-    spans = []
-    for label, seconds in durations:
-        width = seconds * 1_000_000
-        start = us - F.pmod(us, F.lit(width))
-        spans.append(
-            F.struct(
-                F.lit(label).alias("duration"),
-                F.timestamp_micros(start).alias("window_start"),
-                F.timestamp_micros(start + width).alias("window_end"),
-            )
-        )
-    fanned = topics.select("topic", F.inline(F.array(*spans)))
-    counts = fanned.groupBy("duration", *_WINDOW, "topic").agg(F.count(F.lit(1)).alias("count"))
-    best = top_n(counts, ["duration", *_WINDOW], _by_count(), 1)
-    return best.select("duration", *_WINDOW, "topic", "count")
+    widths = [seconds * 1_000_000 for _, seconds in durations]
+    period = us - F.pmod(us, F.lit(lcm(*widths)))
+    size = times.agg(F.count("*").alias("posts"), F.count_distinct(period).alias("periods")).first()
+    topics = archive_topics(spark, root).select("created_at", "topic").where(F.col("created_at").isNotNull())
+    topics = deal_topics(topics.withColumn("period", period), "period", size.periods, size.posts // TASK_POSTS + 1)
+    starts = F.array(*(us - F.pmod(us, F.lit(width)) for width in widths))
+    fanned = topics.select("period", "slice", "topic", F.posexplode(starts).alias("length", "start"))
+    counts = fanned.groupBy("period", "slice", "length", "start", "topic").agg(F.count(F.lit(1)).alias("count"))
+    best = top_n(counts, ["length", "start"], _by_count(), 1)
+    label, width = (F.array(*map(F.lit, values))[F.col("length")] for values in ([label for label, _ in durations], widths))
+    bounds = F.timestamp_micros("start").alias("window_start"), F.timestamp_micros(F.col("start") + width).alias("window_end")
+    return best.select(label.alias("duration"), *bounds, "topic", "count")
 
 
 def sliding_window_trends(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
